@@ -30,24 +30,18 @@ def parse_text_timestamp(text) -> Column:
 
     Surrounding spaces are ignored. Anything else, including impossible dates such as
     30 February, gives NULL rather than an error, so callers can tell bad text apart.
+    The digits are pulled out by one ``regexp_extract_all``, which keeps the generated
+    code small when several columns are parsed in one projection.
     """
     s = F.trim(_col(text))
+    n = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(s, pattern, idx)
-
-    def num(pattern: str, idx: int) -> Column:
-        return F.when(part(pattern, idx) != "", part(pattern, idx).cast("int"))
-
-    dotted = F.try_make_timestamp_ntz(
-        num(DOTTED_DATETIME, 3), num(DOTTED_DATETIME, 2), num(DOTTED_DATETIME, 1),
-        num(DOTTED_DATETIME, 4), num(DOTTED_DATETIME, 5),
-        F.coalesce(num(DOTTED_DATETIME, 6), F.lit(0)).cast("decimal(8,6)"),
-    )
-    iso = F.try_make_timestamp_ntz(
-        num(ISO_DATETIME, 1), num(ISO_DATETIME, 2), num(ISO_DATETIME, 3),
-        num(ISO_DATETIME, 4), num(ISO_DATETIME, 5), num(ISO_DATETIME, 6).cast("decimal(8,6)"),
-    )
+    def at(i: int) -> Column:
+        return F.try_element_at(n, F.lit(i)).cast("int")
+
+    sec = F.coalesce(at(6), F.lit(0)).cast("decimal(8,6)")
+    dotted = F.try_make_timestamp_ntz(at(3), at(2), at(1), at(4), at(5), sec)
+    iso = F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4), at(5), sec)
     return (F.when(s.rlike(DOTTED_DATETIME), dotted)
             .when(s.rlike(ISO_DATETIME), iso))
 

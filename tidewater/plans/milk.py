@@ -41,14 +41,16 @@ def skim_milk_step(runs: DataFrame, stamp: str) -> DataFrame:
     """Derive processing minutes and energy for every other non-NULL fat value."""
     minutes = minutes_crossed(parse_text_timestamp("centrifuge_start_time"),
                               parse_text_timestamp("centrifuge_end_time"))
-    hours = F.round(minutes.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(16,6)")
+    with_minutes = runs.withColumn("__minutes", minutes)
+    m = F.col("__minutes")
+    hours = F.round(m.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(16,6)")
     rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(21,8))")
     energy = (hours * rate).cast("decimal(38,14)")
     cond = F.col("fat_percentage").isNotNull() & (F.col("fat_percentage") != "3")
-    return update_where(runs, cond, {
-        "centrifuge_processing_time": minutes.cast("string"),
+    return update_where(with_minutes, cond, {
+        "centrifuge_processing_time": m.cast("string"),
         "centrifuge_electricity_used": decimal_text(energy),
-        "task_used": F.lit(stamp)})
+        "task_used": F.lit(stamp)}).drop("__minutes")
 
 
 def run_update_tasks(spark: SparkSession, runs: DataFrame, target_dir: str) -> DataFrame:
