@@ -25,3 +25,28 @@ def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Col
 def stamp_text(step: str, at) -> str:
     """The audit stamp ``<step> at <time>`` written into updated rows."""
     return f"{step} at {at.isoformat(sep=' ', timespec='milliseconds')}"
+
+
+def apply_update_steps(spark, table: DataFrame, steps, target_dir: str, clock,
+                       stamp_col: str = "task_used") -> DataFrame:
+    """Run dependent update steps in order, each written as its own snapshot.
+
+    ``steps`` is a sequence of ``(name, build)`` where ``build(df, stamp)`` returns the
+    updated frame. Step *k* reads the snapshot written by step *k-1*, so it only runs once
+    that step has succeeded; every step stamps its rows with one ``<name> at <time>``
+    taken from ``clock()``, and the times strictly increase from step to step.
+    """
+    import time
+
+    current = table
+    last = None
+    for i, (name, build) in enumerate(steps, start=1):
+        at = clock()
+        while last is not None and at <= last:
+            time.sleep(0.001)
+            at = clock()
+        last = at
+        path = f"{target_dir}/step{i}"
+        build(current, stamp_text(name, at)).write.mode("error").parquet(path)
+        current = spark.read.parquet(path)
+    return current

@@ -10,14 +10,13 @@ the snapshot written by step 1, so it only runs once step 1 has succeeded.
 from __future__ import annotations
 
 import datetime as dt
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.dates import minutes_crossed, month_start, parse_text_timestamp
 from tidewater.functions.text import decimal_text
-from tidewater.operators.updates import stamp_text, update_where
+from tidewater.operators.updates import apply_update_steps, update_where
 from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 
@@ -54,18 +53,9 @@ def skim_milk_step(runs: DataFrame, stamp: str) -> DataFrame:
 
 
 def run_update_tasks(spark: SparkSession, runs: DataFrame, target_dir: str) -> DataFrame:
-    """Run both steps, writing ``<target_dir>/step1`` then ``<target_dir>/final``."""
-    t1 = _now()
-    step1_path = f"{target_dir}/step1"
-    whole_milk_step(runs, stamp_text(WHOLE_MILK_STEP, t1)).write.mode("error").parquet(step1_path)
-    t2 = _now()
-    while t2 <= t1:
-        time.sleep(0.001)
-        t2 = _now()
-    final_path = f"{target_dir}/final"
-    skim_milk_step(spark.read.parquet(step1_path), stamp_text(SKIM_MILK_STEP, t2)).write.mode(
-        "error").parquet(final_path)
-    return spark.read.parquet(final_path)
+    """Run both steps; the snapshots go to ``<target_dir>/step1`` and ``step2``."""
+    return apply_update_steps(spark, runs, [(WHOLE_MILK_STEP, whole_milk_step),
+                                            (SKIM_MILK_STEP, skim_milk_step)], target_dir, _now)
 
 
 def milk_run_update_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
