@@ -99,3 +99,9 @@ def test_change_semantics(spark):
                  (1, "a", T(2024, 1, 3), None), (2, "b", None, T(2024, 1, 2)),
                  (3, "c", None, T(2024, 1, 4)), (3, "q", T(2024, 1, 4), T(2024, 1, 5)),
                  (3, "c", T(2024, 1, 5), None), (4, "d", T(2024, 1, 2), None)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_invalid_tags(spark, data_root, sf):
+    d = f"{data_root}/{sf}"
+    assert_same(E.employee_invalid_tags(spark, d), duck(d), E.EMPLOYEE_INVALID_TAGS_SQL)

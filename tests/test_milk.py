@@ -39,3 +39,12 @@ def test_recorded_energy_values(spark, tmp_path):
     t1 = out["3"].task_used.split(" at ")[1]
     t2 = out["4"].task_used.split(" at ")[1]
     assert t1 < t2
+
+
+def test_quarantine_holds_exactly_the_unparseable_rows(spark, sf_medium):
+    q = M.milk_runs_quarantine(spark, sf_medium)
+    good = M.milk_runs_typed_validation(spark, sf_medium).count()
+    total = duck(sf_medium).sql("SELECT COUNT(*) FROM milk_runs").fetchall()[0][0]
+    rows = q.collect()
+    assert good + len(rows) == total
+    assert all(r.failed_columns for r in rows)

@@ -154,7 +154,14 @@ def employee_tag_masking(spark: SparkSession, data_dir: str,
 def employee_invalid_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column tags on the staff table whose value is outside the allowed list."""
     tags = column_tags(read_table(spark, data_dir, "tag_refs"), "EMPLOYEES", "SENSITIVITY")
-    return invalid_tags(tags)
+    return invalid_tags(tags).select("column_name", "tag_value")
+
+
+EMPLOYEE_INVALID_TAGS_SQL = """
+SELECT DISTINCT column_name, tag_value FROM tag_refs
+WHERE tag_name = 'SENSITIVITY' AND domain = 'COLUMN' AND object_name = 'EMPLOYEES'
+  AND (tag_value IS NULL OR tag_value NOT IN ('low', 'high'))
+"""
 
 
 def _masked_col_sql(c: str, roles: frozenset[str]) -> str:

@@ -153,6 +153,13 @@ def load_validated(spark: SparkSession, runs: DataFrame, target_dir: str) -> Dat
     return spark.read.parquet(f"{target_dir}/typed")
 
 
+def milk_runs_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The milking rows set aside by the typed load, with the columns that failed to cast."""
+    target = work_path(spark, "milk_runs_typed", fresh=True)
+    load_validated(spark, read_table(spark, data_dir, "milk_runs"), target)
+    return spark.read.parquet(f"{target}/quarantine")
+
+
 def milk_runs_typed_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed milking table; unparseable rows are set aside in a quarantine table."""
     runs = read_table(spark, data_dir, "milk_runs")
