@@ -105,3 +105,45 @@ def test_change_semantics(spark):
 def test_invalid_tags(spark, data_root, sf):
     d = f"{data_root}/{sf}"
     assert_same(E.employee_invalid_tags(spark, d), duck(d), E.EMPLOYEE_INVALID_TAGS_SQL)
+
+
+def _history_reference(base, edits):
+    out = []
+    for emp in sorted({b[0] for b in base} | {e[1] for e in edits}):
+        state = None
+        cur_from = None
+        b = [x for x in base if x[0] == emp]
+        if b:
+            state, cur_from = b[0][1], None
+        present = bool(b)
+        opened = present
+        for eid, _, op, t, dept in sorted((e for e in edits if e[1] == emp), key=lambda e: (e[3], e[0])):
+            if op == "delete":
+                if present:
+                    out.append((emp, state, cur_from, t))
+                present, state = False, None
+            elif not present or dept != state:
+                if present:
+                    out.append((emp, state, cur_from, t))
+                present, state, cur_from = True, dept, t
+        if present:
+            out.append((emp, state, cur_from, None))
+    return sorted((r for r in out if r[2] is None or r[2] != r[3]), key=_k)
+
+
+def test_history_matches_sequential_reference(spark):
+    import random
+    rnd = random.Random(5)
+    base = [(1, "a"), (2, None), (3, "c")]
+    edits = []
+    t0 = T(2024, 1, 1)
+    for eid in range(400):
+        emp = rnd.choice([1, 1, 1, 2, 3, 4])
+        # Many edits inside one hour and some spread over days, ties on time included.
+        t = t0 + dt.timedelta(minutes=rnd.choice([0, 1, 5, 59, 61, 600, 3000, 3000]))
+        op = rnd.choice(["update", "update", "delete", "insert"])
+        edits.append((eid, emp, op, t, None if op == "delete" else rnd.choice(["a", "b", None])))
+    bdf = spark.createDataFrame(base, "employee_id bigint, dept string")
+    edf = spark.createDataFrame(edits, "edit_id bigint, employee_id bigint, op string, edited_at timestamp_ntz, dept string")
+    got = sorted(map(tuple, version_history(bdf, edf, "employee_id", "edited_at", "edit_id", ["dept"]).collect()), key=_k)
+    assert got == _history_reference(base, edits)

@@ -88,7 +88,12 @@ def version_history(base: DataFrame, edits: DataFrame, key: str, time_col: str,
     The base rows are versions valid from NULL. An edit that changes a tracked value or makes
     an absent key present closes the current version and opens one at its time; a delete
     closes without opening; edits that change nothing open nothing. Zero-length versions
-    are dropped. The scan runs per key over that key's edits only.
+    are dropped.
+
+    The per-key scan runs in two levels so one key with a huge edit log is split: events
+    are scanned within (key, hour) chunks, and the state entering each chunk, as well as
+    the first change after it, come from a per-chunk summary whose size is bounded by the
+    calendar span rather than by the number of edits.
     """
     start = base.select(key, *tracked).select(
         key, F.lit(None).cast("timestamp_ntz").alias("__t"), F.lit(-1).cast("bigint").alias("__s"),
@@ -98,16 +103,47 @@ def version_history(base: DataFrame, edits: DataFrame, key: str, time_col: str,
                       (F.col(op_col) != "delete").alias("__present"), *tracked)
     ev = ev.select(key, "__t", "__s", "__first", "__present",
                    *[F.when(F.col("__present"), F.col(c)).alias(c) for c in tracked])
-    allev = start.unionByName(ev)
-    w = Window.partitionBy(key).orderBy("__first", "__t", "__s")
-    prev_present = F.coalesce(F.lag("__present").over(w), F.lit(False))
+    allev = start.unionByName(ev).withColumn(
+        "__c", F.when(F.col("__first") == 0, F.lit(-1)).otherwise(
+            F.floor(F.unix_micros(F.col("__t").cast("timestamp")) / 3_600_000_000)).cast("bigint"))
+    chunk = [key, "__c"]
+    order = ["__first", "__t", "__s"]
+    state = F.struct(F.col("__present").alias("p"), *[F.col(c) for c in tracked])
+
+    # Level 1 summary: each chunk's final state; the state entering a chunk is the final
+    # state of the chunk before it.
+    summary = (allev.groupBy(*chunk)
+               .agg(F.max_by(state, F.struct(*order)).alias("__last")))
+    wk = Window.partitionBy(key).orderBy("__c")
+    summary = summary.withColumn("__in", F.lag("__last").over(wk))
+
+    w = Window.partitionBy(*chunk).orderBy(*order)
+    x = (allev.join(summary.select(*chunk, "__in"), chunk)
+         .withColumn("__pos", F.row_number().over(w))
+         .withColumn("__prev", F.when(F.col("__pos") == 1, F.col("__in")).otherwise(
+             F.lag(state).over(w))))
+    prev_present = F.coalesce(F.col("__prev.p"), F.lit(False))
     same = F.lit(True)
     for c in tracked:
-        same = same & F.col(c).eqNullSafe(F.lag(c).over(w))
+        same = same & F.col(c).eqNullSafe(F.col(f"__prev.{c}"))
     change = (F.col("__present") != prev_present) | (F.col("__present") & ~same)
-    marked = allev.withColumn("__change", change).where("__change")
-    w2 = Window.partitionBy(key).orderBy("__first", "__t", "__s")
-    versions = marked.withColumn("valid_to", F.lead("__t").over(w2)).where("__present")
+    marked = x.where(change).select(key, "__c", "__t", "__s", "__first", "__present", *tracked)
+
+    # Level 2: a version ends at the next change event, in its own chunk or, for the last
+    # change of a chunk, at the first change of the nearest later chunk that has one.
+    firsts = (marked.groupBy(*chunk)
+              .agg(F.min_by(F.col("__t"), F.struct(*order)).alias("__first_change")))
+    nxt = Window.partitionBy(key).orderBy("__c").rowsBetween(1, Window.unboundedFollowing)
+    firsts = firsts.withColumn("__next_chunk_change",
+                               F.first("__first_change", ignorenulls=True).over(nxt))
+    wc = Window.partitionBy(*chunk).orderBy(*order)
+    versions = (marked.join(firsts.select(*chunk, "__next_chunk_change"), chunk)
+                .withColumn("__pos", F.row_number().over(wc))
+                .withColumn("__n", F.count(F.lit(1)).over(Window.partitionBy(*chunk)))
+                .withColumn("valid_to", F.when(F.col("__pos") == F.col("__n"),
+                                               F.col("__next_chunk_change"))
+                            .otherwise(F.lead("__t").over(wc)))
+                .where("__present"))
     return (versions.where(F.col("valid_to").isNull() | F.col("__t").isNull()
                            | (F.col("__t") != F.col("valid_to")))
             .select(key, *tracked, F.col("__t").alias("valid_from"), "valid_to"))
