@@ -105,7 +105,8 @@ def version_history(base: DataFrame, edits: DataFrame, key: str, time_col: str,
                    *[F.when(F.col("__present"), F.col(c)).alias(c) for c in tracked])
     allev = start.unionByName(ev).withColumn(
         "__c", F.when(F.col("__first") == 0, F.lit(-1)).otherwise(
-            F.floor(F.unix_micros(F.col("__t").cast("timestamp")) / 3_600_000_000)).cast("bigint"))
+            F.datediff(F.to_date("__t"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
+            + F.hour("__t")).cast("bigint"))
     chunk = [key, "__c"]
     order = ["__first", "__t", "__s"]
     state = F.struct(F.col("__present").alias("p"), *[F.col(c) for c in tracked])

@@ -40,7 +40,7 @@ def _source(spark: SparkSession, source_dir: str, schema: str, max_files: int) -
 
 
 def run_weekly_spend(spark: SparkSession, source_dir: str, state_dir: str,
-                     max_files: int = 1) -> DataFrame:
+                     max_files: int = 1000) -> DataFrame:
     """Weekly payment totals kept in state; late payments update their own week."""
     use_rocksdb_state(spark)
     sink = f"{state_dir}/weekly"
@@ -54,7 +54,7 @@ def run_weekly_spend(spark: SparkSession, source_dir: str, state_dir: str,
 
 
 def run_access_counts(spark: SparkSession, source_dir: str, state_dir: str,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int = 1000) -> DataFrame:
     """Table reads per hour and object; repeated log rows (same query id) count once.
 
     No watermark: rows arriving days late still count in their own hour, so the dedup
@@ -79,7 +79,7 @@ QUERY_COLUMNS = ["query_id", "user_name", "role_name", "start_time", "end_time",
 
 
 def run_query_log_dedup(spark: SparkSession, source_dir: str, state_dir: str,
-                        max_files: int = 1) -> DataFrame:
+                        max_files: int = 1000) -> DataFrame:
     """One row per query id; among differing copies the latest end time wins (NULL first)."""
     use_rocksdb_state(spark)
     sink = f"{state_dir}/queries"
@@ -97,7 +97,7 @@ TRACKED = ["dept", "job_title", "city"]
 
 
 def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: str,
-                             state_dir: str, max_files: int = 1) -> DataFrame:
+                             state_dir: str, max_files: int = 1000) -> DataFrame:
     """Keep employees' tracked columns current as edits stream in.
 
     The state store keeps each employee's latest edit by (edited_at, edit_id), so an edit
