@@ -15,6 +15,7 @@ from .oracle import assert_same, duck
     (E.employee_change_tracking, E.EMPLOYEE_CHANGE_TRACKING_SQL),
     (E.employee_dept_history, E.EMPLOYEE_DEPT_HISTORY_SQL),
     (E.employee_tag_masking, E.EMPLOYEE_TAG_MASKING_SQL),
+    (E.inferred_file_schema, E.INFERRED_FILE_SCHEMA_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, fn, sql, sf):

@@ -226,3 +226,15 @@ def inferred_file_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     src = f"{data_dir.rstrip('/')}/employees.parquet"
     create_table_from_schema(spark, src, work_path(spark, "inferred_file_schema", fresh=True))
     return inferred_schema_rows(spark, src)
+
+
+INFERRED_FILE_SCHEMA_SQL = """
+SELECT column_name,
+       CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+            WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'BOOLEAN' THEN 'boolean'
+            ELSE lower(column_type) END AS data_type,
+       "null" = 'YES' AS nullable,
+       CAST(row_number() OVER () AS INTEGER) AS ordinal
+FROM (DESCRIBE employees)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +36,21 @@ def home_price_bucket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sales"), F.sum("price").alias("total_price")))
 
 
+def _whole(text: str) -> int:
+    """A bound rounded half up to a whole number, as the SQL function does."""
+    return int(decimal.Decimal(text.strip()).quantize(decimal.Decimal(1), decimal.ROUND_HALF_UP))
+
+
 def _bucket_case(spec: str) -> str:
     parts = [p.split("-") for p in spec.split(",")][:6]
     k = len(parts)
     if k < 6:
-        whens = " ".join(f"WHEN price BETWEEN {int(round(float(lo)))} AND {int(round(float(hi)))} THEN {i}"
+        whens = " ".join(f"WHEN price BETWEEN {_whole(lo)} AND {_whole(hi)} THEN {i}"
                          for i, (lo, hi) in enumerate(parts[:-1], start=1))
         return f"CASE {whens} ELSE {k} END" if whens else f"{k}"
-    whens = " ".join(f"WHEN price BETWEEN {int(round(float(lo)))} AND {int(round(float(hi)))} THEN {i}"
+    whens = " ".join(f"WHEN price BETWEEN {_whole(lo)} AND {_whole(hi)} THEN {i}"
                      for i, (lo, hi) in enumerate(parts, start=1))
-    return f"CASE {whens} WHEN price > {int(round(float(parts[-1][1])))} THEN 6 ELSE 9999 END"
+    return f"CASE {whens} WHEN price > {_whole(parts[-1][1])} THEN 6 ELSE 9999 END"
 
 
 HOME_PRICE_BUCKETS_SQL = (
