@@ -20,10 +20,3 @@ def decimal_text(c) -> Column:
     s = _col(c).cast("string")
     stripped = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
     return F.when(s.contains("."), stripped).otherwise(s)
-
-
-def plain_double_text(c) -> Column:
-    """A double as plain decimal text with no exponent (``1.0E-5`` -> ``0.00001``)."""
-    d = _col(c).cast("decimal(38,18)")
-    return decimal_text(d)
-

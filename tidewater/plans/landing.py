@@ -5,6 +5,7 @@ Every job takes the root folder the files landed in and paths relative to it.
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -200,9 +201,13 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     if its header names a column outside its target, a country code is too long, or a
     year or indicator value is not a number. Returns one row per file with the reason.
     """
-    listing = list_files(spark, root, prefix).select("file_path")
     if paths is not None:
-        listing = listing.where(F.col("file_path").isin(paths))
+        # List only the folder holding the given files.
+        folder = posixpath.commonpath([posixpath.dirname(p) for p in paths])
+        listing = (list_files(spark, root, f"{folder}/" if folder else "").select("file_path")
+                   .where(F.col("file_path").isin(paths)))
+    else:
+        listing = list_files(spark, root, prefix).select("file_path")
     lines = numbered_lines(spark, root, prefix if paths is None else None, paths=paths)
     schema = ", ".join(f"f{i} string" for i in range(MAX_UPLOAD_FIELDS))
     parsed = lines.select("file_path", "line_number",
