@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component.
@@ -20,6 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (undirected). Node ids
     must be orderable; isolated nodes are their own component.
     """
+    checkpoint_root(edges.sparkSession)
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct().checkpoint())

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import checkpoint_root
+
 _PID = "__tw_pid"
 _IDX = "__tw_idx"
 
@@ -21,6 +23,7 @@ def assign_ids(df: DataFrame, order: list[Column], id_col: str = "seq", start: i
                step: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``id_col`` = start, start+step, ... following ``order`` (a total order)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = (sorted_parts
