@@ -53,3 +53,14 @@ def test_weekly_stream_counts_late_payment_once(spark, tmp_path):
     _write(spark, [(3, T(2024, 1, 9, 9), "visa", 2.0), (4, T(2024, 1, 1, 0), None, None)], schema, src)
     out = {r.week_start: r.amount_spent for r in jobs.run_weekly_spend(spark, src, state).collect()}
     assert out == {dt.date(2024, 1, 8): 7.0, dt.date(2024, 1, 15): 1.0, dt.date(2024, 1, 1): None}
+
+
+def test_replayed_batch_writes_nothing(spark, tmp_path):
+    from tidewater.streaming.common import read_batches, write_batch
+    sink = str(tmp_path / "sink")
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k bigint, v string")
+    write_batch(df, sink, 0)
+    write_batch(df, sink, 0)
+    write_batch(df.limit(1), sink, 1)
+    rows = sorted(map(tuple, read_batches(spark, sink).collect()))
+    assert rows == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]

@@ -3,9 +3,11 @@
 Stateful work (per-key totals, deduplication, latest edits) lives in Spark's state store
 (RocksDB by default here, so large state spills to local disk and is checkpointed to the
 shared checkpoint location). The update-mode output of every micro-batch is written by
-``foreachBatch`` to ``<sink>/batch_id=<n>`` with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it. The current result is the
-latest row per key across batches.
+``foreachBatch`` to ``<sink>/batch_id=<n>/attempt=<k>``. A batch replayed after a failure
+finds its complete earlier attempt (``_SUCCESS`` present) and writes nothing; an attempt
+cut off mid-write is never read, because readers take only the first complete attempt of
+each batch. Nothing is deleted or overwritten. The current result is the latest row per
+key across batches.
 """
 
 from __future__ import annotations
@@ -29,15 +31,51 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             pass
 
 
+def _fs(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def _attempts(spark: SparkSession, sink: str, pattern: str) -> list[tuple[int, int, bool]]:
+    """``(batch_id, attempt, complete)`` of the attempt folders matching ``pattern``."""
+    fs, _ = _fs(spark, sink)
+    statuses = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{sink}/{pattern}")) or []
+    out = []
+    for st in statuses:
+        p = st.getPath()
+        attempt = int(p.getName().split("=", 1)[1])
+        batch = int(p.getParent().getName().split("=", 1)[1])
+        done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
+        out.append((batch, attempt, done))
+    return out
+
+
 def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own partition (replays overwrite it)."""
-    batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    """Write one micro-batch's output once; a replay after a completed write is a no-op."""
+    spark = batch.sparkSession
+    tried = _attempts(spark, sink, f"batch_id={batch_id}/attempt=*")
+    if any(done for _, _, done in tried):
+        return
+    attempt = max((a for _, a, _ in tried), default=-1) + 1
+    batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
 
 
 def has_batches(spark: SparkSession, sink: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(sink)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return any(done for _, _, done in _attempts(spark, sink, "batch_id=*/attempt=*"))
+
+
+def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
+    """All batch outputs (first complete attempt of each), with a ``batch_id`` column."""
+    chosen: dict[int, int] = {}
+    for b, a, done in _attempts(spark, sink, "batch_id=*/attempt=*"):
+        if done and (b not in chosen or a < chosen[b]):
+            chosen[b] = a
+    if not chosen:
+        if schema is None:
+            raise FileNotFoundError(f"no completed batch output below {sink}")
+        return spark.createDataFrame([], f"{schema}, batch_id int")
+    paths = [f"{sink}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
 
 
 def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
@@ -45,7 +83,7 @@ def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str
     """The newest row per key over all batch outputs (optionally only earlier batches)."""
     if not has_batches(spark, sink):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(sink)
+    log = read_batches(spark, sink)
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.landing import CONTACT_SCHEMA, KEYWORD_FILE, TXN_SCHEMA
 from tidewater.sources.files import relative_to, root_path
-from tidewater.streaming.common import write_batch
+from tidewater.streaming.common import has_batches, read_batches, write_batch
 
 
 def _csv_stream(spark: SparkSession, folder: str, schema: str, max_files: int, **options):
@@ -37,6 +37,14 @@ def run_txn_file_load(spark: SparkSession, root: str, table: str, checkpoint: st
     return spark.read.parquet(table)
 
 
+CONTACT_COLUMNS = f"filename string, {CONTACT_SCHEMA}"
+
+
+def contacts_table(spark: SparkSession, table: str) -> DataFrame:
+    """The contacts table loaded by ``run_contacts_copy``."""
+    return read_batches(spark, table, CONTACT_COLUMNS).drop("batch_id")
+
+
 def run_contacts_copy(spark: SparkSession, root: str, table: str, checkpoint: str,
                       prefix: str = "contacts/", max_files: int = 100) -> int:
     """Load new contacts data files into ``table``; return the rows loaded by this run.
@@ -58,8 +66,11 @@ def run_contacts_copy(spark: SparkSession, root: str, table: str, checkpoint: st
         if bad:
             raise ValueError(f"value that cannot be cast in {bad[0]['filename']}")
         out = data.drop("_corrupt_record")
+        before = read_batches(spark, table, CONTACT_COLUMNS).where(
+            F.col("batch_id") == batch_id).count() if has_batches(spark, table) else 0
         write_batch(out, table, batch_id)
-        loaded.append(spark.read.parquet(f"{table}/batch_id={batch_id}").count())
+        after = read_batches(spark, table).where(F.col("batch_id") == batch_id).count()
+        loaded.append(after - before)
 
     q = (rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

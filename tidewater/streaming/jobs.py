@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import week_start
 from tidewater.operators.changes import column_changes
-from tidewater.streaming.common import latest_view, use_rocksdb_state, write_batch
+from tidewater.streaming.common import latest_view, read_batches, use_rocksdb_state, write_batch
 
 PAYMENTS_SCHEMA = "id bigint, payment_date timestamp_ntz, card_type string, amount_spent double"
 ACCESS_SCHEMA = ("query_id string, user_name string, query_start_time timestamp_ntz, "
@@ -136,4 +136,4 @@ def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: s
 
 def change_rows(spark: SparkSession, state_dir: str) -> DataFrame:
     """The net change rows emitted per batch by ``run_employee_change_feed``."""
-    return spark.read.parquet(f"{state_dir}/changes")
+    return read_batches(spark, f"{state_dir}/changes")
