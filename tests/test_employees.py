@@ -79,6 +79,7 @@ def _k(r):
 
 
 def test_change_semantics(spark):
+    # Made-up staff rows and edits.
     base = spark.createDataFrame([(1, "a", "x"), (2, "b", "y"), (3, "c", None)],
                                  "employee_id bigint, dept string, city string")
     # (edit_id, id, op, time, dept, city): a revert, a delete, an insert, a NULL-to-value,
@@ -134,6 +135,7 @@ def _history_reference(base, edits):
 
 def test_history_matches_sequential_reference(spark):
     import random
+    # Made-up random edit log.
     rnd = random.Random(5)
     base = [(1, "a"), (2, None), (3, "c")]
     edits = []

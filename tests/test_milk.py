@@ -23,6 +23,7 @@ def test_matches_sql(spark, data_root, fn, sql, sf):
 
 
 def test_recorded_energy_values(spark, tmp_path):
+    # Made-up milking records with known minutes and energy.
     rows = [("1.1.2022 1:00", "1", "2", "7", "1.1.2022 20:23", "1.1.2022 21:40", "11.37", None, None, None),
             ("1.1.2022 1:00", "2", "1", "7", "1.1.2022 14:21:59", "1.1.2022 15:12:00", "10.96", None, None, None),
             ("1.1.2022 1:00", "3", "3", "7", "1.1.2022 14:21", "1.1.2022 15:12", "10.96", None, None, None),

@@ -21,6 +21,7 @@ def test_matches_sql(spark, sf_medium, fn, sql):
 
 
 def test_weekly_range_is_applied_after_summing(spark):
+    # Made-up payments around a week boundary.
     rows = [(1, dt.datetime(2024, 1, 7, 23, 0), "Visa ", 10.0),   # Sunday -> week of Jan 1
             (2, dt.datetime(2024, 1, 8, 1, 0), "visa", 5.0),       # Monday -> week of Jan 8
             (3, dt.datetime(2024, 1, 10, 1, 0), None, None),

@@ -42,7 +42,7 @@ def test_bucket_rules(spark):
 
 
 def test_fill_variants_differ_as_specified(spark):
-    # (id, product, amount, date): a NULL before any value, a same-day later value,
+    # Made-up checks (id, product, amount, date): a NULL before any value, a same-day later value,
     # and two values on the matched date.
     rows = [(1, "a", None, dt.date(2024, 1, 1)), (2, "a", 5, dt.date(2024, 1, 2)),
             (3, "a", None, dt.date(2024, 1, 3)), (4, "a", 7, dt.date(2024, 1, 3)),
