@@ -64,3 +64,45 @@ def test_replayed_batch_writes_nothing(spark, tmp_path):
     write_batch(df.limit(1), sink, 1)
     rows = sorted(map(tuple, read_batches(spark, sink).collect()))
     assert rows == [(1, "a", 0), (1, "a", 1), (2, "b", 0)]
+
+
+def test_change_feed_with_compaction_matches(spark, tmp_path):
+    import random
+    rnd = random.Random(3)
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    base = spark.createDataFrame([(i, "d0", "j0", "c0") for i in range(1, 6)],
+                                 "employee_id bigint, dept string, job_title string, city string")
+    # Made-up edits arriving over eight files, in shuffled time order.
+    edits = []
+    for eid in range(80):
+        op = rnd.choice(["update", "update", "delete", "insert"])
+        vals = (None, None, None) if op == "delete" else (rnd.choice("ab"), "j", rnd.choice("xy"))
+        edits.append((eid, rnd.randint(1, 8), op, T(2024, 1, 1) + dt.timedelta(hours=rnd.randint(0, 50)), *vals))
+    rnd.shuffle(edits)
+    for i in range(8):
+        _write(spark, edits[i * 10:(i + 1) * 10], EDIT_COLS, src)
+    out = jobs.run_employee_change_feed(spark, base, src, state, max_files=1, compact_every=3)
+    final = {}
+    for b in base.collect():
+        final[b.employee_id] = (b.dept, b.job_title, b.city)
+    last = {}
+    for e in edits:
+        if e[1] not in last or (e[3], e[0]) > (last[e[1]][3], last[e[1]][0]):
+            last[e[1]] = e
+    for k, e in last.items():
+        if e[2] == "delete":
+            final.pop(k, None)
+        else:
+            final[k] = (e[4], e[5], e[6])
+    assert sorted(map(tuple, out.collect())) == sorted((k, *v) for k, v in final.items())
+    cur = {r.employee_id: (r.dept, r.job_title, r.city) for r in base.collect()}
+    changes = jobs.change_rows(spark, state)
+    for b in sorted(r.batch_id for r in changes.select("batch_id").distinct().collect()):
+        rows = changes.where(F.col("batch_id") == b).collect()
+        for r in rows:
+            if r.action == "DELETE":
+                assert cur.pop(r.employee_id) == (r.dept, r.job_title, r.city)
+        for r in rows:
+            if r.action == "INSERT":
+                cur[r.employee_id] = (r.dept, r.job_title, r.city)
+    assert cur == final

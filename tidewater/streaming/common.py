@@ -78,14 +78,43 @@ def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> D
     return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
 
 
+def _compactions(spark: SparkSession, sink: str) -> dict[int, int]:
+    chosen: dict[int, int] = {}
+    for upto, a, done in _attempts(spark, f"{sink}_compact", "upto=*/attempt=*"):
+        if done and (upto not in chosen or a < chosen[upto]):
+            chosen[upto] = a
+    return chosen
+
+
 def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
                 before_batch: int | None = None) -> DataFrame:
-    """The newest row per key over all batch outputs (optionally only earlier batches)."""
+    """The newest row per key over all batch outputs (optionally only earlier batches).
+
+    When a compacted snapshot exists (see ``compact``), it replaces the batches it covers,
+    so the work does not grow with the number of batches.
+    """
     if not has_batches(spark, sink):
         return spark.createDataFrame([], schema)
     log = read_batches(spark, sink)
+    usable = {u: a for u, a in _compactions(spark, sink).items()
+              if before_batch is None or u < before_batch}
+    if usable:
+        upto = max(usable)
+        snap = spark.read.parquet(f"{sink}_compact/upto={upto}/attempt={usable[upto]}")
+        log = snap.unionByName(log.where(F.col("batch_id") > upto))
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
     return latest.select(*keys, "__r.*")
+
+
+def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, upto: int) -> None:
+    """Write the newest row per key over batches ``<= upto`` once, as a snapshot."""
+    tried = _attempts(spark, f"{sink}_compact", f"upto={upto}/attempt=*")
+    if any(done for _, _, done in tried):
+        return
+    attempt = max((a for _, a, _ in tried), default=-1) + 1
+    rows = latest_view(spark, sink, keys, schema, before_batch=upto + 1)
+    (rows.withColumn("batch_id", F.lit(upto)).write.mode("errorifexists")
+     .parquet(f"{sink}_compact/upto={upto}/attempt={attempt}"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import week_start
 from tidewater.operators.changes import column_changes
-from tidewater.streaming.common import latest_view, read_batches, use_rocksdb_state, write_batch
+from tidewater.streaming.common import (compact, latest_view, read_batches, use_rocksdb_state,
+                                         write_batch)
 
 PAYMENTS_SCHEMA = "id bigint, payment_date timestamp_ntz, card_type string, amount_spent double"
 ACCESS_SCHEMA = ("query_id string, user_name string, query_start_time timestamp_ntz, "
@@ -97,13 +98,16 @@ TRACKED = ["dept", "job_title", "city"]
 
 
 def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: str,
-                             state_dir: str, max_files: int = 1000) -> DataFrame:
+                             state_dir: str, max_files: int = 1000,
+                             compact_every: int = 10) -> DataFrame:
     """Keep employees' tracked columns current as edits stream in.
 
     The state store keeps each employee's latest edit by (edited_at, edit_id), so an edit
     arriving after a later-dated one never overrides it. Each batch writes the changed
     employees' new state and the net INSERT/DELETE rows against the state before the
-    batch, both under its batch id (a replay rewrites the same output).
+    batch, both under its batch id (a replay of a completed batch writes nothing). Every
+    ``compact_every`` batches the state log is compacted so that reading the state before
+    a batch does not grow with the number of batches.
     """
     use_rocksdb_state(spark)
     states = f"{state_dir}/states"
@@ -127,6 +131,8 @@ def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: s
         before = current(batch_id).join(ids, "employee_id", "left_semi")
         after = current(batch_id + 1).join(ids, "employee_id", "left_semi")
         write_batch(column_changes(before, after, "employee_id", TRACKED), changes, batch_id)
+        if batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, states, ["employee_id"], state_schema, batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(handle), state_dir, "edits_ckpt")
     edited = latest_view(spark, states, ["employee_id"], state_schema)
