@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # optional seconds, and ISO date-time with seconds.
 DOTTED_DATETIME = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
 ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2}):(\d{2})$"
+# The same dotted layout with the optional seconds captured with their colon.
+_DOTTED_PARTS = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
 
 
 def _col(c) -> Column:
@@ -30,20 +32,13 @@ def parse_text_timestamp(text) -> Column:
 
     Surrounding spaces are ignored. Anything else, including impossible dates such as
     30 February, gives NULL rather than an error, so callers can tell bad text apart.
-    The digits are pulled out by one ``regexp_extract_all``, which keeps the generated
-    code small when several columns are parsed in one projection.
+    Dotted text is rewritten to ISO order by one ``regexp_replace``; the ISO text is then
+    cast to ``timestamp_ntz``, which does not depend on the session time zone.
     """
     s = F.trim(_col(text))
-    n = F.regexp_extract_all(s, F.lit(r"(\d+)"), 1)
-
-    def at(i: int) -> Column:
-        return F.try_element_at(n, F.lit(i)).cast("int")
-
-    sec = F.coalesce(at(6), F.lit(0)).cast("decimal(8,6)")
-    dotted = F.try_make_timestamp_ntz(at(3), at(2), at(1), at(4), at(5), sec)
-    iso = F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4), at(5), sec)
-    return (F.when(s.rlike(DOTTED_DATETIME), dotted)
-            .when(s.rlike(ISO_DATETIME), iso))
+    iso_text = F.regexp_replace(s, _DOTTED_PARTS, "$3-$2-$1 $4:$5$6")
+    return (F.when(s.rlike(DOTTED_DATETIME), iso_text.try_cast("timestamp_ntz"))
+            .when(s.rlike(ISO_DATETIME), s.try_cast("timestamp_ntz")))
 
 
 def epoch_minute(ts) -> Column:
