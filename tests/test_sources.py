@@ -88,3 +88,24 @@ def test_upload_matches_headers_and_rejects_whole_files(spark, tmp_path):
     one = landing.upload_file(spark, root, "up/life_expectancy_5.csv", tables).collect()
     assert [(r.file_path, r.loaded, r.rows_uploaded) for r in one] == [("up/life_expectancy_5.csv", True, 1)]
     assert spark.read.parquet(f"{tables}/life_expectancy").count() == 2
+
+
+def test_json_lines_elements(spark, tmp_path):
+    import json
+    from tidewater.plans.json_docs import array_elements
+    root = str(tmp_path)
+    # Made-up JSON Lines file with a blank line between documents.
+    _files(root, {"docs/a.jsonl": '{"b": 1, "a": [1]}\n\n{"z": "q"}\n'})
+    got = [(r.file_path, r.element_index, json.loads(r.doc)) for r in
+           array_elements(spark, root, ("docs/",), json_lines=True).orderBy("element_index").collect()]
+    assert got == [("docs/a.jsonl", 0, {"b": 1, "a": [1]}), ("docs/a.jsonl", 1, {"z": "q"})]
+
+
+def test_ids_split_runs_of_identical_rows(spark):
+    from pyspark.sql import functions as F
+    from tidewater.operators.ids import assign_ids
+    df = spark.range(0, 4000).select(F.lit(7).alias("k"))
+    out = assign_ids(df, [F.col("k")], "seq", partitions=4)
+    per_part = out.groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r.seq for r in out.collect()) == list(range(1, 4001))
+    assert len(per_part) > 1

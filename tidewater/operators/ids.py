@@ -4,7 +4,8 @@ A plain ``row_number()`` over an un-partitioned window moves every row into one
 Instead we range-partition by the sort key, number rows inside each partition with
 ``monotonically_increasing_id`` (whose low 33 bits are the row's index in its partition),
 count each partition, turn the counts into offsets with a window over the tiny
-partition-count table, and broadcast those offsets back. The range-partitioned frame is
+partition-count table, and broadcast those offsets back. A per-row tie-break is added to
+the sort key so runs of equal keys can be split across partitions. The range-partitioned frame is
 checkpointed first so the sampled boundaries cannot change between the two uses.
 """
 
@@ -25,7 +26,11 @@ def assign_ids(df: DataFrame, order: list[Column], id_col: str = "seq", start: i
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_parts = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # A last tie-break unique per row lets the range partitioner split runs of equal sort
+    # keys (such as many exact copies of one row), which are interchangeable.
+    tied = df.withColumn("__tw_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("__tw_tie")]
+    sorted_parts = tied.repartitionByRange(n, *full_order).sortWithinPartitions(*full_order)
     numbered = (sorted_parts
                 .withColumn(_PID, F.spark_partition_id())
                 .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))

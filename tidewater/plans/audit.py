@@ -201,10 +201,10 @@ def archive_access_log(spark: SparkSession, access: DataFrame, archive: str) ->
     queries written per day, read back from the archive.
     """
     with_day = access.withColumn("day", F.to_date("query_start_time"))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Hash on (day, query_id): satisfies the distinct's clustering without a second
-    # shuffle, and spreads a busy day over many writers.
-    distinct_rows = with_day.repartition(n, "day", "query_id").dropDuplicates()
+    # The distinct aggregates map-side first, so even a huge run of copies of one row is
+    # collapsed before the shuffle; its exchange hashes on every column, which spreads a
+    # busy day over many writers.
+    distinct_rows = with_day.dropDuplicates()
     (distinct_rows.sortWithinPartitions("day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(archive))
     days = with_day.select("day").distinct()
