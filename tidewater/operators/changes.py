@@ -98,7 +98,9 @@ def version_history(base: DataFrame, edits: DataFrame, key: str, time_col: str,
     start = base.select(key, *tracked).select(
         key, F.lit(None).cast("timestamp_ntz").alias("__t"), F.lit(-1).cast("bigint").alias("__s"),
         F.lit(0).alias("__first"), F.lit(True).alias("__present"), *tracked)
-    ev = edits.select(key, F.col(time_col).cast("timestamp_ntz").alias("__t"),
+    # Exact repeats change nothing; dropping them first (aggregated map-side) keeps a run
+    # of copies of one edit from landing in one chunk.
+    ev = edits.dropDuplicates().select(key, F.col(time_col).cast("timestamp_ntz").alias("__t"),
                       F.col(seq_col).cast("bigint").alias("__s"), F.lit(1).alias("__first"),
                       (F.col(op_col) != "delete").alias("__present"), *tracked)
     ev = ev.select(key, "__t", "__s", "__first", "__present",
