@@ -109,3 +109,23 @@ def test_ids_split_runs_of_identical_rows(spark):
     per_part = out.groupBy(F.spark_partition_id()).count().collect()
     assert sorted(r.seq for r in out.collect()) == list(range(1, 4001))
     assert len(per_part) > 1
+
+
+def test_keywords_are_like_patterns(spark, tmp_path):
+    root = str(tmp_path)
+    header = "id,first_name,last_name,catch_phrase,timestamp\n"
+    # Made-up contact files and a keyword file with wildcards, an empty keyword and a
+    # file matching two keywords.
+    _files(root, {
+        "c/keywords.csv": "keyword,added_by,nonsense\nre_do,a,b\nla%e,a,b\n,ghost,z\nextra,a,b\n",
+        "c/data_re-do.csv": header + "1,A,B,\"x, y\",2023-01-01\n", "c/data_redo.csv": header,
+        "c/data_late_extra.csv": header + "2,A,B,x,2023-01-02\n\n3,C,D,y,2023-01-03\n",
+        "c/plain.csv": header + "4,A,B,x,2023-01-04\n",
+        "c/extra_header_only.csv": header,
+    })
+    m = sorted(map(tuple, landing.file_keyword_matches(spark, root, "c/").collect()))
+    assert m == [("c/data_late_extra.csv", "extra"), ("c/data_late_extra.csv", "la%e"),
+                 ("c/data_re-do.csv", "re_do"), ("c/extra_header_only.csv", "extra")]
+    counts = sorted(map(tuple, landing.keyword_file_row_counts(
+        spark, root, "c/", str(tmp_path / "tables")).collect()))
+    assert counts == [("c/data_late_extra.csv", 2), ("c/data_re-do.csv", 1)]
