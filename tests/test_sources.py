@@ -129,3 +129,13 @@ def test_keywords_are_like_patterns(spark, tmp_path):
     counts = sorted(map(tuple, landing.keyword_file_row_counts(
         spark, root, "c/", str(tmp_path / "tables")).collect()))
     assert counts == [("c/data_late_extra.csv", 2), ("c/data_re-do.csv", 1)]
+
+
+def test_append_by_name(spark, tmp_path):
+    from tidewater.sources.tables import append_by_name
+    path = str(tmp_path / "t")
+    spark.createDataFrame([], "country_name string, country_code string, year bigint, gdp double").write.parquet(path)
+    # Made-up rows with reordered, differently cased, missing and extra columns.
+    df = spark.createDataFrame([("1999", "Aland", "x")], "YEAR string, Country_Name string, notes string")
+    append_by_name(spark, df, path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("Aland", None, 1999, None)]

@@ -12,7 +12,7 @@ from tidewater.operators.documents import compact_array, grouped_json_arrays, ro
 from tidewater.operators.masking import column_tags, invalid_tags, mask_columns
 from tidewater.session import work_path
 from tidewater.sources.schema import create_table_from_schema, inferred_schema_rows
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import append_by_name, read_table
 
 KEY = "employee_id"
 EDITED = ("dept", "job_title", "city")
@@ -98,9 +98,7 @@ def employee_change_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     src = f"{data_dir.rstrip('/')}/employees.parquet"
     root = work_path(spark, "employee_change_tracking", fresh=True)
     table = create_table_from_schema(spark, src, f"{root}/v0")
-    target_cols = spark.read.parquet(table).columns
-    extract = spark.read.parquet(src)
-    extract.select(*target_cols).write.mode("append").parquet(table)
+    append_by_name(spark, spark.read.parquet(src), table)
     before = spark.read.parquet(table)
     after = current_state(before, _edits(spark, data_dir))
     after.write.mode("error").parquet(f"{root}/v1")
