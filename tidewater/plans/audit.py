@@ -186,8 +186,12 @@ FROM c ORDER BY query_count DESC, object_name LIMIT 20
 
 
 def approx_distinct_readers_per_object(spark: SparkSession, data_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per table (relative std. error ``rsd``)."""
+                                       rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct users per table (relative std. error ``rsd``).
+
+    At ``rsd=0.02`` Spark uses 4,096 registers (standard error about 1.6%), so an
+    estimate strays beyond 5% with probability near 0.2%; sketches merge map-side.
+    """
     reads = table_reads(read_table(spark, data_dir, "access_log"))
     return reads.groupBy("object_name").agg(
         F.approx_count_distinct("user_name", rsd).cast("bigint").alias("approx_users"))
