@@ -52,3 +52,53 @@ def test_fill_variants_differ_as_specified(spark):
     from tidewater.operators.fills import carry_forward
     ff = {r.id: r.f for r in carry_forward(df, "product", "date_of_check", "id", "stock_amount", "f").collect()}
     assert ff == {1: None, 2: 5, 3: 5, 4: 7, 5: 1, 6: 2, 7: 2, 8: None}
+
+
+def _brute_fill(rows, include_current):
+    """Per product (NULL a group), in (date NULLS LAST, id) order, last non-NULL amount."""
+    out = {}
+    groups = {}
+    for r in rows:
+        groups.setdefault(r[1], []).append(r)
+    for g in groups.values():
+        g.sort(key=lambda r: (r[3] is None, r[3] or dt.date.min, r[0]))
+        last = None
+        for r in g:
+            if include_current and r[2] is not None:
+                last = r[2]
+            out[r[0]] = last
+            if not include_current and r[2] is not None:
+                last = r[2]
+    return out
+
+
+def _brute_last_date(rows):
+    out = {}
+    for r in rows:
+        if r[1] is None or r[3] is None:
+            out[r[0]] = None
+            continue
+        ds = [v[3] for v in rows if v[1] == r[1] and v[2] is not None and v[3] is not None and v[3] <= r[3]]
+        out[r[0]] = max(ds) if ds else None
+    return out
+
+
+def test_fills_match_brute_force_on_random_rows(spark):
+    import random
+    from tidewater.operators import fills
+    rnd = random.Random(11)
+    # Made-up checks: few products (and NULL), repeated and NULL dates, ids spanning
+    # several id buckets so the chunked scan crosses chunk boundaries.
+    rows = []
+    for i in range(300):
+        rid = i * 9000 + rnd.randint(0, 50)
+        rows.append((rid, rnd.choice(["p", "q", None]), rnd.choice([None, None, rnd.randint(0, 9)]),
+                     rnd.choice([None, dt.date(2024, 1, rnd.randint(1, 6))])))
+    df = spark.createDataFrame(rows, "id bigint, product string, stock_amount bigint, date_of_check date")
+    for inc in (True, False):
+        got = {r.id: r.f for r in fills.carry_forward(df, "product", "date_of_check", "id",
+                                                      "stock_amount", "f", include_current=inc).collect()}
+        assert got == _brute_fill(rows, inc)
+    got = {r.id: r.d for r in fills.latest_flagged_date(
+        df, "product", "date_of_check", df["stock_amount"].isNotNull(), "d").collect()}
+    assert got == _brute_last_date(rows)
