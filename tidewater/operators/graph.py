@@ -1,11 +1,12 @@
-"""Connected components of an edge list by min-label propagation with pointer jumping.
-
-Each round (1) lowers every node's label to the smallest label among itself and its
-neighbours and (2) jumps each label to its own label's label, which halves the
-remaining distance to a component's minimum. Both steps are joins and min-aggregations
-(combined map-side, so high-degree nodes are not gathered in one task). Labels are
-checkpointed every round to cut lineage; the loop ends when no label changes, which the
-driver learns from one count per round.
+"""Connected components of an undirected edge list, by alternating large-star and
+small-star rounds (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+
+Every round is a min-aggregation per node plus a join back to the edges, so a node of huge
+degree is aggregated map-side and never gathered in one task. Each round maps every edge
+to at most two edges, so the edge set never grows beyond twice the input; the rounds
+converge in O(log^2 n) (in practice a few times log n), leaving every component as a star
+around its smallest node. The edge set is checkpointed every round to cut lineage, and
+one small count per round tells the driver whether anything changed.
 """
 
 from __future__ import annotations
@@ -16,32 +17,51 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return (pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _large_star(d: DataFrame) -> DataFrame:
+    # Each edge {a, b} with a < b is handled at a: b is re-linked to the minimum of a's
+    # neighbourhood (a included).
+    m = d.groupBy("u").agg(F.min("v").alias("mv")).select(
+        "u", F.least(F.col("u"), F.col("mv")).alias("m"))
+    out = d.where(F.col("v") > F.col("u")).join(m, "u").select(
+        F.col("v").alias("u"), F.col("m").alias("v"))
+    return _both_ways(out)
+
+
+def _small_star(d: DataFrame) -> DataFrame:
+    # Each node b links itself and its smaller neighbours to the smallest of them.
+    smaller = d.where(F.col("v") < F.col("u"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    linked = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    own = m.select("u", F.col("m").alias("v"))
+    # Every edge has a larger end, which has a smaller neighbour, so no edge is lost.
+    return _both_ways(linked.unionByName(own))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (undirected). Node ids
-    must be orderable; isolated nodes are their own component.
+    must be orderable; isolated nodes are their own component. Raises if the rounds do not
+    converge within ``max_rounds`` rather than return partial labels.
     """
     checkpoint_root(edges.sparkSession)
-    und = (edges.select("src", "dst")
-           .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-           .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = nodes.select("node").distinct().select("node", F.col("node").alias("label"))
-    labels = (labels.unionByName(und.groupBy(F.col("src").alias("node"))
-                                 .agg(F.min("dst").alias("label")))
-              .groupBy("node").agg(F.min("label").alias("label")).checkpoint())
+    d = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
     for _ in range(max_rounds):
-        nbr = (und.join(labels.withColumnRenamed("node", "dst"), "dst")
-               .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("nl")))
-        step = (labels.join(nbr, "node", "left")
-                .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        jumped = (step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left")
-                  .select(F.col("s.node").alias("node"),
-                          F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-                          .alias("label"))).checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
+        nxt = _small_star(_large_star(d)).checkpoint()
+        changed = (nxt.join(d, ["u", "v"], "left_anti").limit(1).count()
+                   + d.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        d = nxt
         if changed == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    else:
+        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    comp = d.groupBy("u").agg(F.min("v").alias("mv")).select(
+        F.col("u").alias("node"), F.least(F.col("u"), F.col("mv")).alias("component"))
+    all_nodes = nodes.select("node").distinct()
+    return (all_nodes.join(comp, "node", "left")
+            .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component")))
