@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    return (pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
-            .where(F.col("u") != F.col("v")).distinct())
+def _both_ways(pairs: DataFrame, distinct: bool = True) -> DataFrame:
+    both = (pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+            .where(F.col("u") != F.col("v")))
+    return both.distinct() if distinct else both
 
 
 def _large_star(d: DataFrame) -> DataFrame:
@@ -29,7 +30,8 @@ def _large_star(d: DataFrame) -> DataFrame:
         "u", F.least(F.col("u"), F.col("mv")).alias("m"))
     out = d.where(F.col("v") > F.col("u")).join(m, "u").select(
         F.col("v").alias("u"), F.col("m").alias("v"))
-    return _both_ways(out)
+    # Repeated edges only cost size; the round ends with one distinct after small-star.
+    return _both_ways(out, distinct=False)
 
 
 def _small_star(d: DataFrame) -> DataFrame:
@@ -53,10 +55,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     d = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(d)).checkpoint()
-        changed = (nxt.join(d, ["u", "v"], "left_anti").limit(1).count()
-                   + d.join(nxt, ["u", "v"], "left_anti").limit(1).count())
+        # Both are distinct sets: equal sizes and nothing new means nothing changed.
+        same = (nxt.count() == d.count()
+                and nxt.join(d, ["u", "v"], "left_anti").limit(1).count() == 0)
         d = nxt
-        if changed == 0:
+        if same:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
