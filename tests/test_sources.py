@@ -139,3 +139,14 @@ def test_append_by_name(spark, tmp_path):
     df = spark.createDataFrame([("1999", "Aland", "x")], "YEAR string, Country_Name string, notes string")
     append_by_name(spark, df, path)
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [("Aland", None, 1999, None)]
+
+
+def test_csv_fields(spark):
+    from tidewater.sources.files import csv_fields
+    # Made-up CSV lines: quoted commas, doubled quotes, empty fields, many columns.
+    lines = ['a,"b, c",d', '"x ""y"" z",,""', ",".join(str(i) for i in range(100))]
+    got = [r.f for r in spark.createDataFrame([(l,) for l in lines], "line string").select(
+        csv_fields("line").alias("f")).collect()]
+    assert got[0] == ["a", "b, c", "d"]
+    assert got[1] == ['x "y" z', None, ""]
+    assert got[2] == [str(i) for i in range(100)]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_path
-from tidewater.sources.files import (file_paths, list_files, numbered_lines, positional_fields,
-                                     relative_to, root_path, select_files, whole_files)
+from tidewater.sources.files import (csv_fields, file_paths, list_files, numbered_lines,
+                                     positional_fields, relative_to, root_path, select_files,
+                                     whole_files)
 
 CONTACT_SCHEMA = ("id bigint, first_name string, last_name string, catch_phrase string, "
                   "timestamp date")
@@ -187,7 +188,6 @@ def txn_daily_totals(spark: SparkSession, root: str, prefix: str = "txn/") -> Da
     return daily_totals(spark.read.parquet(table))
 
 
-MAX_UPLOAD_FIELDS = 64
 INDICATOR_BASE = ("country_name", "country_code", "year")
 
 
@@ -209,11 +209,7 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     else:
         listing = list_files(spark, root, prefix).select("file_path")
     lines = numbered_lines(spark, root, prefix if paths is None else None, paths=paths)
-    schema = ", ".join(f"f{i} string" for i in range(MAX_UPLOAD_FIELDS))
-    parsed = lines.select("file_path", "line_number",
-                          F.from_csv("line", schema, {"quote": '"', "escape": '"'}).alias("r"))
-    fields = F.array(*[F.col(f"r.f{i}") for i in range(MAX_UPLOAD_FIELDS)])
-    parsed = parsed.select("file_path", "line_number", fields.alias("fields"))
+    parsed = lines.select("file_path", "line_number", csv_fields("line").alias("fields"))
     name = F.element_at(F.split(F.col("file_path"), "/"), -1)
     target = F.regexp_replace(name, r"_[0-9]+\.csv$", "")
     header = (parsed.where(F.col("line_number") == 1)

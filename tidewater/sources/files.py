@@ -141,3 +141,22 @@ def positional_fields(lines: DataFrame, width: int, sep: str = ",") -> DataFrame
     return lines.select("file_path", "line_number",
                         *[F.try_element_at(parts, F.lit(i)).alias(f"c{i}")
                           for i in range(1, width + 1)])
+
+
+# A comma followed by an even number of double quotes up to the end of the line lies
+# outside any quoted field.
+_CSV_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def csv_fields(line) -> Column:
+    """The fields of one CSV line as an array of any width: commas inside double quotes are
+    data, wrapping quotes are removed, a doubled quote is one quote, an empty field is NULL."""
+    c = F.col(line) if isinstance(line, str) else line
+    parts = F.split(c, _CSV_SEPARATOR, -1)
+
+    def unquote(x: Column) -> Column:
+        inner = F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')
+        return (F.when(x == "", F.lit(None).cast("string"))
+                .when(x.rlike(r'^".*"$') & (F.length(x) >= 2), inner).otherwise(x))
+
+    return F.transform(parts, unquote)
