@@ -43,8 +43,9 @@ def skim_milk_step(runs: DataFrame, stamp: str) -> DataFrame:
     with_minutes = runs.withColumn("__minutes", minutes)
     m = F.col("__minutes")
     hours = F.round(m.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(16,6)")
-    rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(21,8))")
-    energy = (hours * rate).cast("decimal(38,14)")
+    # decimal(16,6) x decimal(21,12) fits decimal(38,18): the product is exact.
+    rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(21,12))")
+    energy = (hours * rate).cast("decimal(38,18)")
     cond = F.col("fat_percentage").isNotNull() & (F.col("fat_percentage") != "3")
     return update_where(with_minutes, cond, {
         "centrifuge_processing_time": m.cast("string"),
@@ -114,7 +115,7 @@ m AS (SELECT farm_code, s, kwph,
              date_diff('minute', date_trunc('minute', s), date_trunc('minute', e)) AS mins FROM t)
 SELECT trim(farm_code) AS farm_code, CAST(date_trunc('month', s) AS DATE) AS month,
        COUNT(*) AS runs, SUM(mins) AS minutes,
-       SUM(CAST(round(mins / 60.0, 6) AS DECIMAL(16,6)) * TRY_CAST(trim(kwph) AS DECIMAL(21,8))) AS energy
+       SUM(CAST(round(mins / 60.0, 6) AS DECIMAL(16,6)) * TRY_CAST(trim(kwph) AS DECIMAL(21,12))) AS energy
 FROM m WHERE mins IS NOT NULL GROUP BY 1, 2
 """
 

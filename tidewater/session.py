@@ -25,6 +25,25 @@ DEFAULT_CONF = {
 }
 
 
+def large_scale_conf(executors: int = 1000, cores_per_executor: int = 4) -> dict[str, str]:
+    """Settings for tens of terabytes on a large cluster, to pass as ``extra``.
+
+    Many shuffle partitions that AQE coalesces to about 256 MB each, 512 MB input splits,
+    skew splitting above 1 GB, and a broadcast threshold that stays well inside executor
+    memory.
+    """
+    slots = executors * cores_per_executor
+    return {
+        "spark.sql.shuffle.partitions": str(max(2000, 2 * slots)),
+        "spark.sql.files.maxPartitionBytes": str(512 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(1 << 30),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
