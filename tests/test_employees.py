@@ -109,7 +109,7 @@ def test_invalid_tags(spark, data_root, sf):
     assert_same(E.employee_invalid_tags(spark, d), duck(d), E.EMPLOYEE_INVALID_TAGS_SQL)
 
 
-def _history_reference(base, edits):
+def _history_model(base, edits):
     out = []
     for emp in sorted({b[0] for b in base} | {e[1] for e in edits}):
         state = None
@@ -133,7 +133,7 @@ def _history_reference(base, edits):
     return sorted((r for r in out if r[2] is None or r[2] != r[3]), key=_k)
 
 
-def test_history_matches_sequential_reference(spark):
+def test_history_matches_sequential_model(spark):
     import random
     # Made-up random edit log.
     rnd = random.Random(5)
@@ -149,4 +149,4 @@ def test_history_matches_sequential_reference(spark):
     bdf = spark.createDataFrame(base, "employee_id bigint, dept string")
     edf = spark.createDataFrame(edits, "edit_id bigint, employee_id bigint, op string, edited_at timestamp_ntz, dept string")
     got = sorted(map(tuple, version_history(bdf, edf, "employee_id", "edited_at", "edit_id", ["dept"]).collect()), key=_k)
-    assert got == _history_reference(base, edits)
+    assert got == _history_model(base, edits)

@@ -1,6 +1,6 @@
 """Tag-based column masking.
 
-Column tags come from a tag-reference table (one row per tag set on a column). A column
+Column tags come from a tag table (one row per tag set on a column). A column
 shows its value only if every tag value on it is visible to one of the active roles;
 otherwise it holds the mask text, also in place of NULL. The tags of one table's columns
 are a handful of rows (bounded by its column count), so they are read to the driver to
