@@ -150,3 +150,20 @@ def test_history_matches_sequential_model(spark):
     edf = spark.createDataFrame(edits, "edit_id bigint, employee_id bigint, op string, edited_at timestamp_ntz, dept string")
     got = sorted(map(tuple, version_history(bdf, edf, "employee_id", "edited_at", "edit_id", ["dept"]).collect()), key=_k)
     assert got == _history_model(base, edits)
+
+
+def test_masking_rules(spark):
+    from tidewater.operators.masking import MASK, mask_columns
+    # Made-up people and tags: a low column, a high column, a column tagged twice, a
+    # column with a value outside the list, and an untagged column.
+    df = spark.createDataFrame([("Ann", "Lee", "x", "m", "hero"), (None, None, None, None, "v")],
+                               "first_name string, last_name string, both string, odd string, hero_name string")
+    tags = spark.createDataFrame([("first_name", "low"), ("last_name", "high"), ("both", "low"),
+                                  ("both", "high"), ("odd", "medium")], "column_name string, tag_value string")
+
+    def run(roles):
+        return [tuple(r) for r in mask_columns(df, tags, roles).collect()]
+
+    assert run([]) == [(MASK, MASK, MASK, MASK, "hero"), (MASK, MASK, MASK, MASK, "v")]
+    assert run(["ROLE_LOW"]) == [("Ann", MASK, MASK, MASK, "hero"), (None, MASK, MASK, MASK, "v")]
+    assert run(["ROLE_LOW", "ROLE_HIGH"]) == [("Ann", "Lee", "x", MASK, "hero"), (None, None, None, MASK, "v")]
