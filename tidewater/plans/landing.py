@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.amounts import exact_sum
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_path
 from tidewater.sources.files import (csv_fields, file_paths, list_files, numbered_lines,
@@ -178,7 +179,7 @@ def size_tiered_file_load(spark: SparkSession, root: str, table: str | None = No
 
 def daily_totals(loaded: DataFrame) -> DataFrame:
     return (loaded.groupBy(F.to_date("date_time").alias("day"))
-            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("trans_amount").alias("amount")))
+            .agg(F.count(F.lit(1)).alias("transactions"), exact_sum("trans_amount").alias("amount")))
 
 
 def txn_daily_totals(spark: SparkSession, root: str, prefix: str = "txn/") -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.amounts import exact_sum
 from tidewater.functions.dates import minutes_crossed, month_start, parse_text_timestamp
 from tidewater.functions.text import decimal_text
 from tidewater.operators.updates import apply_update_steps, update_where
@@ -96,7 +97,7 @@ def energy_by_farm_month(updated: DataFrame) -> DataFrame:
                          month_start(parse_text_timestamp("centrifuge_start_time")).alias("month"))
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.sum(F.col("centrifuge_processing_time").cast("bigint")).alias("minutes"),
-                 F.sum(F.col("centrifuge_electricity_used").cast("double")).alias("energy")))
+                 exact_sum("centrifuge_electricity_used", 18).alias("energy")))
 
 
 def milk_energy_by_farm_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,7 @@ m AS (SELECT farm_code, s, kwph,
              date_diff('minute', date_trunc('minute', s), date_trunc('minute', e)) AS mins FROM t)
 SELECT trim(farm_code) AS farm_code, CAST(date_trunc('month', s) AS DATE) AS month,
        COUNT(*) AS runs, SUM(mins) AS minutes,
-       SUM(CAST(round(mins / 60.0, 6) AS DECIMAL(16,6)) * TRY_CAST(trim(kwph) AS DECIMAL(21,12))) AS energy
+       CAST(SUM(CAST(round(mins / 60.0, 6) AS DECIMAL(16,6)) * TRY_CAST(trim(kwph) AS DECIMAL(21,12))) AS DOUBLE) AS energy
 FROM m WHERE mins IS NOT NULL GROUP BY 1, 2
 """
 

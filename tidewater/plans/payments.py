@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.amounts import exact_sum
 from tidewater.functions.dates import week_start
 from tidewater.functions.text import normalize_label
 from tidewater.operators.ids import assign_ids
@@ -30,7 +31,7 @@ def weekly_spend(payments: DataFrame, lo: dt.date | str | None = None,
     """
     weekly = (payments.where(F.col("payment_date").isNotNull())
               .groupBy(week_start("payment_date").alias("week_start"))
-              .agg(F.sum("amount_spent").alias("amount_spent")))
+              .agg(exact_sum("amount_spent").alias("amount_spent")))
     if lo is not None:
         weekly = weekly.where(F.col("week_start") >= F.lit(lo).cast("date"))
     if hi is not None:
@@ -51,7 +52,7 @@ def weekly_card_spend(spark: SparkSession, data_dir: str, lo=None, hi=None) -> D
 
 WEEKLY_CARD_SPEND_SQL = """
 SELECT CAST(date_trunc('week', payment_date) AS DATE) AS week_start,
-       SUM(amount_spent) AS amount_spent
+       CAST(SUM(CAST(amount_spent AS DECIMAL(38,10))) AS DOUBLE) AS amount_spent
 FROM payments WHERE payment_date IS NOT NULL
 GROUP BY 1 ORDER BY 1
 """
@@ -62,13 +63,13 @@ def weekly_spend_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _payments(spark, data_dir).where(F.col("payment_date").isNotNull())
     return (p.groupBy(week_start("payment_date").alias("week_start"),
                       normalize_label("card_type").alias("card_type"))
-            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_spent").alias("amount_spent")))
+            .agg(F.count(F.lit(1)).alias("payments"), exact_sum("amount_spent").alias("amount_spent")))
 
 
 WEEKLY_SPEND_BY_CARD_SQL = """
 SELECT CAST(date_trunc('week', payment_date) AS DATE) AS week_start,
        COALESCE(lower(trim(card_type)), 'unknown') AS card_type,
-       COUNT(*) AS payments, SUM(amount_spent) AS amount_spent
+       COUNT(*) AS payments, CAST(SUM(CAST(amount_spent AS DECIMAL(38,10))) AS DOUBLE) AS amount_spent
 FROM payments WHERE payment_date IS NOT NULL
 GROUP BY 1, 2
 """
@@ -79,13 +80,13 @@ def payments_daily_by_card(spark: SparkSession, data_dir: str) -> DataFrame:
     p = _payments(spark, data_dir).where(F.col("payment_date").isNotNull()).dropDuplicates()
     return (p.groupBy(F.to_date("payment_date").alias("day"),
                       normalize_label("card_type").alias("card_type"))
-            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount_spent").alias("amount_spent")))
+            .agg(F.count(F.lit(1)).alias("payments"), exact_sum("amount_spent").alias("amount_spent")))
 
 
 PAYMENTS_DAILY_BY_CARD_SQL = """
 SELECT CAST(payment_date AS DATE) AS day,
        COALESCE(lower(trim(card_type)), 'unknown') AS card_type,
-       COUNT(*) AS payments, SUM(amount_spent) AS amount_spent
+       COUNT(*) AS payments, CAST(SUM(CAST(amount_spent AS DECIMAL(38,10))) AS DOUBLE) AS amount_spent
 FROM (SELECT DISTINCT * FROM payments WHERE payment_date IS NOT NULL)
 GROUP BY 1, 2
 """
@@ -154,7 +155,7 @@ def weekly_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 WEEKLY_SPEND_TREND_SQL = """
 WITH w AS (
-  SELECT CAST(date_trunc('week', payment_date) AS DATE) AS week_start, SUM(amount_spent) AS y
+  SELECT CAST(date_trunc('week', payment_date) AS DATE) AS week_start, CAST(SUM(CAST(amount_spent AS DECIMAL(38,10))) AS DOUBLE) AS y
   FROM payments WHERE payment_date IS NOT NULL GROUP BY 1),
 p AS (SELECT CAST(date_diff('day', (SELECT MIN(week_start) FROM w WHERE y IS NOT NULL), week_start) / 7 AS DOUBLE) AS x, y
       FROM w WHERE y IS NOT NULL)

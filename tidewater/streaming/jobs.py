@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.amounts import exact_sum
 from tidewater.functions.dates import week_start
 from tidewater.operators.changes import column_changes
 from tidewater.streaming.common import (compact, latest_view, read_batches, use_rocksdb_state,
@@ -48,7 +49,7 @@ def run_weekly_spend(spark: SparkSession, source_dir: str, state_dir: str,
     pay = _source(spark, source_dir, PAYMENTS_SCHEMA, max_files)
     weekly = (pay.where(F.col("payment_date").isNotNull())
               .groupBy(week_start("payment_date").alias("week_start"))
-              .agg(F.sum("amount_spent").alias("amount_spent")))
+              .agg(exact_sum("amount_spent").alias("amount_spent")))
     _run(weekly.writeStream.outputMode("update")
          .foreachBatch(lambda b, i: write_batch(b, sink, i)), state_dir, "weekly_ckpt")
     return latest_view(spark, sink, ["week_start"], "week_start date, amount_spent double")
