@@ -106,3 +106,33 @@ def test_change_feed_with_compaction_matches(spark, tmp_path):
             if r.action == "INSERT":
                 cur[r.employee_id] = (r.dept, r.job_title, r.city)
     assert cur == final
+
+
+def test_contacts_copy_loads_each_file_once_and_rejects_bad_values(spark, tmp_path):
+    import os
+
+    import pytest
+    from tidewater.streaming import files as fs
+
+    root = str(tmp_path / "land")
+    header = "id,first_name,last_name,catch_phrase,timestamp\n"
+
+    def put(rel, text):
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w") as fh:
+            fh.write(text)
+
+    # Made-up contact files, a keyword file and later a file with an id that is not a number.
+    put("contacts/a.csv", header + "1,A,B,\"x, y\",2023-01-01\n1,A,B,\"x, y\",2023-01-01\n")
+    put("contacts/keywords.csv", "keyword,added_by,nonsense\nlate,a,b\n")
+    table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
+    assert fs.run_contacts_copy(spark, root, table, ckpt) == 2
+    assert fs.run_contacts_copy(spark, root, table, ckpt) == 0
+    put("contacts/b.csv", header + "2,C,D,z,2023-01-02\n")
+    assert fs.run_contacts_copy(spark, root, table, ckpt) == 1
+    put("contacts/bad.csv", header + "x3,E,F,w,2023-01-03\n")
+    with pytest.raises(Exception):
+        fs.run_contacts_copy(spark, root, table, ckpt)
+    rows = sorted(tuple(r) for r in fs.contacts_table(spark, table).collect())
+    assert [r[:2] for r in rows] == [("contacts/a.csv", 1), ("contacts/a.csv", 1), ("contacts/b.csv", 2)]
