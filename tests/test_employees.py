@@ -16,6 +16,8 @@ from .oracle import assert_same, duck
     (E.employee_dept_history, E.EMPLOYEE_DEPT_HISTORY_SQL),
     (E.employee_tag_masking, E.EMPLOYEE_TAG_MASKING_SQL),
     (E.inferred_file_schema, E.INFERRED_FILE_SCHEMA_SQL),
+    (E.employee_rows_to_json, E.EMPLOYEE_ROWS_TO_JSON_SQL),
+    (E.employee_masked_json_export, E.EMPLOYEE_MASKED_JSON_EXPORT_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, fn, sql, sf):

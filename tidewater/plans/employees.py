@@ -236,3 +236,19 @@ SELECT column_name,
        CAST(row_number() OVER () AS INTEGER) AS ordinal
 FROM (DESCRIBE employees)
 """
+
+
+def _rows_to_json_sql(source: str) -> str:
+    return f"""
+SELECT employee_id,
+       regexp_replace(regexp_replace(CAST(to_json({{'city': city, 'country_code': country_code,
+              'dept': dept, 'employee_id': employee_id, 'first_name': first_name,
+              'last_name': last_name,
+              'skills': list_filter([skill_1, skill_2, skill_3], lambda x: x IS NOT NULL)}}) AS VARCHAR),
+              '"[a-z_]+":null,?', '', 'g'), ',}}$', '}}') AS json
+FROM ({source})"""
+
+
+EMPLOYEE_ROWS_TO_JSON_SQL = _rows_to_json_sql("SELECT * FROM employees")
+
+EMPLOYEE_MASKED_JSON_EXPORT_SQL = _rows_to_json_sql(EMPLOYEE_TAG_MASKING_SQL)
