@@ -18,6 +18,7 @@ from .oracle import assert_same, duck
     (E.inferred_file_schema, E.INFERRED_FILE_SCHEMA_SQL),
     (E.employee_rows_to_json, E.EMPLOYEE_ROWS_TO_JSON_SQL),
     (E.employee_masked_json_export, E.EMPLOYEE_MASKED_JSON_EXPORT_SQL),
+    (E.dept_employee_documents, E.DEPT_EMPLOYEE_DOCUMENTS_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, fn, sql, sf):

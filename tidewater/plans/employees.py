@@ -252,3 +252,13 @@ FROM ({source})"""
 EMPLOYEE_ROWS_TO_JSON_SQL = _rows_to_json_sql("SELECT * FROM employees")
 
 EMPLOYEE_MASKED_JSON_EXPORT_SQL = _rows_to_json_sql(EMPLOYEE_TAG_MASKING_SQL)
+
+DEPT_EMPLOYEE_DOCUMENTS_SQL = r"""
+SELECT dept, COUNT(*) AS employee_count,
+       '[' || string_agg(doc, ',' ORDER BY employee_id) || ']' AS employees
+FROM (SELECT dept, employee_id,
+             regexp_replace(regexp_replace(CAST(to_json(e) AS VARCHAR), '"[a-z_0-9]+":null,?', '', 'g'),
+                            ',}$', '}') AS doc
+      FROM employees AS e)
+GROUP BY dept
+"""
