@@ -15,6 +15,7 @@ COLS = ("milking_datetime string, cow_number string, fat_percentage string, farm
     (M.milk_task_row_counts, M.MILK_TASK_ROW_COUNTS_SQL),
     (M.milk_energy_by_farm_month, M.MILK_ENERGY_BY_FARM_MONTH_SQL),
     (M.milk_runs_typed_validation, M.MILK_RUNS_TYPED_VALIDATION_SQL),
+    (M.milk_runs_quarantine, M.MILK_RUNS_QUARANTINE_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, fn, sql, sf):

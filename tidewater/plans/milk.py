@@ -188,3 +188,20 @@ WHERE (r1 IS NULL OR milking_datetime IS NOT NULL) AND (r2 IS NULL OR cow_number
   AND (r5 IS NULL OR centrifuge_start_time IS NOT NULL) AND (r6 IS NULL OR centrifuge_end_time IS NOT NULL)
   AND (r7 IS NULL OR centrifuge_kwph IS NOT NULL)
 """
+
+
+MILK_RUNS_QUARANTINE_SQL = f"""
+WITH t AS (
+  SELECT *,
+         list_filter([
+           CASE WHEN milking_datetime IS NOT NULL AND {_MILK_TS.format(c='milking_datetime')} IS NULL THEN 'milking_datetime' END,
+           CASE WHEN cow_number IS NOT NULL AND TRY_CAST(trim(cow_number) AS BIGINT) IS NULL THEN 'cow_number' END,
+           CASE WHEN fat_percentage IS NOT NULL AND TRY_CAST(trim(fat_percentage) AS DOUBLE) IS NULL THEN 'fat_percentage' END,
+           CASE WHEN farm_code IS NOT NULL AND TRY_CAST(trim(farm_code) AS BIGINT) IS NULL THEN 'farm_code' END,
+           CASE WHEN centrifuge_start_time IS NOT NULL AND {_MILK_TS.format(c='centrifuge_start_time')} IS NULL THEN 'centrifuge_start_time' END,
+           CASE WHEN centrifuge_end_time IS NOT NULL AND {_MILK_TS.format(c='centrifuge_end_time')} IS NULL THEN 'centrifuge_end_time' END,
+           CASE WHEN centrifuge_kwph IS NOT NULL AND TRY_CAST(trim(centrifuge_kwph) AS DOUBLE) IS NULL THEN 'centrifuge_kwph' END
+         ], lambda x: x IS NOT NULL) AS failed_columns
+  FROM milk_runs)
+SELECT * FROM t WHERE len(failed_columns) > 0
+"""
