@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.text import ALPHANUMERIC, byte_slices, shingle_hashes, word_hashes, word_spans
+from tidewater.llm.text import ALPHANUMERIC, byte_slices, lookup, shingle_hashes, word_hashes, word_spans
 
 #: Benchmark text per part, in bytes; a part's index takes about ten times as much memory.
 PART_BYTES = 4 << 20
-_FILTER_BITS = 20
 
 
 class WindowIndex:
@@ -93,17 +92,6 @@ class WindowIndex:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def lookup(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(position, index)``: where ``values`` holds an element of the sorted ``known``."""
-    low = np.uint64((1 << _FILTER_BITS) - 1)
-    maybe = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    maybe[known & low] = True
-    at = np.flatnonzero(maybe[values & low])
-    index = np.searchsorted(known, values[at])
-    same = known[np.minimum(index, len(known) - 1)] == values[at] if len(known) else np.zeros(0, bool)
-    return at[same], index[same]
-
-
 def _frequencies(docs: DataFrame, index: WindowIndex) -> dict[int, np.ndarray]:
     """How often the corpus has each shingle of the index: one small sum per shingle."""
     shingles = index.shingles

@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontamination, line_dedup, mixing, near_dedup, substring_dedup
+from tidewater.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    near_dedup,
+    nearest,
+    pii,
+    quality,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 from tidewater.sources.tables import read_table
 
 
@@ -37,3 +48,41 @@ def documents_without_repeated_substrings(spark: SparkSession, data_dir: str) ->
     """What stays of each document once all strings of 400 bytes that occur twice are cut."""
     cut = substring_dedup.cut_repeated_substrings(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from the good ones among the labelled."""
+    scored = quality.classify_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"),
+                                        read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A severity grade for every document, learned from the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").withColumnRenamed("toxic", "severity")
+    return toxicity.grade_toxicity(docs, toxicity.train(docs, labels))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts by kind, a digest and all spans."""
+    found = pii.find_personal_data(read_table(spark, data_dir, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.KINDS), F.sha2(text("base"), 256).alias("base_sha256"),
+                        text("spans").alias("spans"))
+
+
+#: Which sites to take pages from.
+SITE_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
+              ("block", "net/es/"), ("block", "net/fr/")]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to take each page, by site rules or else by how its URL reads."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth embedding."""
+    return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
