@@ -193,8 +193,10 @@ def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(doc_id, low, high)``: byte ranges (end exclusive) made of repeated strings; they overlap."""
     checkpoint_root(docs.sparkSession)
     found = docs.select("doc_id", "text").mapInArrow(
-        lambda b: _find_stretches(b, length), "doc_id long, low int, high int, anchor long, content long").checkpoint()
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+        lambda b: _find_stretches(b, length), "doc_id long, low int, high int, anchor long, content long")
+    # Finding the stretches twice costs less than keeping all of them. The few shared anchors are
+    # kept: a plain table on both sides lets Spark split the join where an anchor is very common.
+    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor").checkpoint()
     met = found.join(shared, "anchor").checkpoint()
     kinds = met.groupBy("anchor", "content").agg(
         F.count("*").alias("times"), F.min(F.struct("doc_id", "low", "high")).alias("at"))
