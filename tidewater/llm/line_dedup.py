@@ -36,7 +36,7 @@ def repeated_ranges(windows: DataFrame) -> DataFrame:
     """``(doc_id, print, ranges)``: merged line ranges of all but the first occurrences."""
     first = (windows.groupBy("hash").agg(
         F.min(F.struct(*_KEY, "low", "high")).alias("first"), F.count("*").alias("times"))
-        .where("times > 1"))
+        .where("times > 1").checkpoint())
     here = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("print") == F.col("first.print"))
     later = (windows.join(first, "hash").where(~(here & (F.col("low") == F.col("first.low"))))
              # An occurrence that overlaps the first one gives up only the lines after it.

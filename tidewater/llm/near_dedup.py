@@ -162,7 +162,7 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
 def _candidate_clusters(nodes: DataFrame, percent: int) -> DataFrame:
     """``(node, component)`` of all documents that may be similar to another one."""
     bands = nodes.select("node", F.explode("bands").alias("band"))
-    full = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("least")).where("members > 1")
+    full = bands.groupBy("band").agg(F.count("*").alias("members"), F.min("node").alias("least")).where("members > 1").checkpoint()
     met = bands.join(full, "band").checkpoint()
     crowded = met.where(F.col("members") > GROUP).select(F.col("node").alias("src"), F.col("least").alias("dst"))
     sifted = (met.where(F.col("members") <= GROUP).join(nodes.select("node", "sketch"), "node")
