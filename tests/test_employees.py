@@ -46,7 +46,6 @@ def test_masked_export_never_leaks(spark, sf_medium):
     got = {r.employee_id: json.loads(r.json) for r in E.employee_masked_json_export(spark, sf_medium).collect()}
     for doc in got.values():
         assert doc["last_name"] == "***MASKED***"
-        assert doc["city"] != "***MASKED***" or True
     high = {r.employee_id: json.loads(r.json) for r in
             E.employee_masked_json_export(spark, sf_medium, roles={"ROLE_HIGH"}).collect()}
     assert all(d.get("last_name") != "***MASKED***" for d in high.values())

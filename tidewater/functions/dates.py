@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # Text timestamp layouts accepted from landed files: day.month.year hour:minute with
 # optional seconds, and ISO date-time with seconds.
 DOTTED_DATETIME = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(?::(\d{2}))?$"
-ISO_DATETIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2}):(\d{2})$"
+ISO_DATETIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
 # The same dotted layout with the optional seconds captured with their colon.
 _DOTTED_PARTS = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
 

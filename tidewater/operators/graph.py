@@ -44,16 +44,16 @@ def _small_star(d: DataFrame) -> DataFrame:
     return _both_ways(linked.unionByName(own))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (undirected). Node ids
-    must be orderable; isolated nodes are their own component. Raises if the rounds do not
-    converge within ``max_rounds`` rather than return partial labels.
+    must be orderable; isolated nodes are their own component. Rounds go on until nothing
+    changes.
     """
     checkpoint_root(edges.sparkSession)
     d = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(d)).checkpoint()
         # Both are distinct sets: equal sizes and nothing new means nothing changed.
         same = (nxt.count() == d.count()
@@ -61,8 +61,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         d = nxt
         if same:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     comp = d.groupBy("u").agg(F.min("v").alias("mv")).select(
         F.col("u").alias("node"), F.least(F.col("u"), F.col("mv")).alias("component"))
     all_nodes = nodes.select("node").distinct()

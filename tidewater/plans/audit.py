@@ -60,7 +60,7 @@ def object_reads_by_role_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct queries and users per day, role and table read."""
     reads = (table_reads(read_table(spark, data_dir, "access_log"))
              .select("query_id", F.to_date("query_start_time").alias("day"), "object_name",
-                     "user_name").distinct())
+                     "user_name"))
     roles = read_table(spark, data_dir, "query_log").select("query_id", "role_name").distinct()
     j = reads.join(roles, "query_id")
     return (j.groupBy("day", "role_name", "object_name")
@@ -87,8 +87,7 @@ def tag_audit(tags: DataFrame, access: DataFrame, queries: DataFrame) -> DataFra
         .select("tag_value", F.concat_ws(".", "object_database", "object_schema",
                                          "object_name").alias("object_full_name")).distinct())
     reads = (object_rows(access).where(F.col("object_domain") == "Table")
-             .select("query_id", "query_start_time", F.col("object_name").alias("object_full_name"))
-             .distinct())
+             .select("query_id", "query_start_time", F.col("object_name").alias("object_full_name")))
     tagged = reads.join(t, "object_full_name")
     q = queries.select("query_id", "role_name").distinct()
     j = tagged.join(q, "query_id")
@@ -228,3 +227,27 @@ SELECT CAST(query_start_time AS DATE) AS day, COUNT(*) AS rows_written,
        COUNT(DISTINCT query_id) AS queries
 FROM (SELECT DISTINCT * FROM access_log) GROUP BY 1
 """
+
+
+def audit_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the queries that only one of the two logs knows or that they date differently."""
+    reads = read_table(spark, data_dir, "access_log").groupBy("query_id").agg(
+        F.min("query_start_time").alias("read_at"))
+    runs = read_table(spark, data_dir, "query_log").groupBy("query_id").agg(F.min("start_time").alias("run_at"))
+    count = lambda cond: F.count(F.when(cond, 1))
+    read, run = F.col("read_at").isNotNull(), F.col("run_at").isNotNull()
+    return (reads.join(runs, "query_id", "full")
+            .groupBy(F.to_date(F.coalesce("read_at", "run_at")).alias("day"))
+            .agg(count(read & run).alias("matched"), count(read & ~run).alias("only_access_log"),
+                 count(run & ~read).alias("only_query_log"),
+                 count(F.col("read_at") != F.col("run_at")).alias("time_differs")))
+
+
+AUDIT_LOG_RECONCILIATION_SQL = """
+WITH a AS (SELECT query_id, MIN(query_start_time) AS t FROM access_log GROUP BY 1),
+q AS (SELECT query_id, MIN(start_time) AS t FROM query_log GROUP BY 1)
+SELECT CAST(COALESCE(a.t, q.t) AS DATE) AS day, COUNT(*) FILTER (a.t IS NOT NULL AND q.t IS NOT NULL) AS matched,
+       COUNT(*) FILTER (q.t IS NULL) AS only_access_log, COUNT(*) FILTER (a.t IS NULL) AS only_query_log,
+       COUNT(*) FILTER (a.t <> q.t) AS time_differs
+FROM a FULL JOIN q USING (query_id) GROUP BY 1
+"""

@@ -262,3 +262,16 @@ FROM (SELECT dept, employee_id,
       FROM employees AS e)
 GROUP BY dept
 """
+
+
+def employee_edit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employee's edits as one JSON array text in the order they took effect."""
+    edits = read_table(spark, data_dir, "employee_edits").select(
+        "employee_id", "edit_id", "op", "edited_at", "dept", "job_title", "city").distinct()
+    doc = F.to_json(F.struct("edit_id", "op", F.date_format("edited_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("edited_at"),
+                             "dept", "job_title", "city"))
+    # An employee has a handful of edits, so one row can hold them.
+    ordered = F.sort_array(F.collect_list(F.struct("edited_at", "edit_id", doc.alias("doc"))))
+    return edits.groupBy("employee_id").agg(
+        F.count("*").alias("edit_count"),
+        F.concat(F.lit("["), F.array_join(F.transform(ordered, lambda x: x["doc"]), ","), F.lit("]")).alias("edits"))

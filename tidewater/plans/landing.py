@@ -22,6 +22,8 @@ CONTACT_SCHEMA = ("id bigint, first_name string, last_name string, catch_phrase
                   "timestamp date")
 TXN_SCHEMA = "date_time timestamp_ntz, trans_amount double"
 KEYWORD_FILE = "keywords.csv"
+#: Stands for an empty unquoted CSV field (NULL), so that a quoted one stays an empty text.
+UNQUOTED_EMPTY = "\x01"
 
 
 def file_manifest(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -49,7 +51,8 @@ def read_csv_files(spark: SparkSession, root: str, rel_paths: list[str], schema:
     if not rel_paths:
         return spark.createDataFrame([], f"filename string, {schema}")
     opts = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
-            "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
+            "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+            "nullValue": UNQUOTED_EMPTY}
     opts.update(options)
     df = spark.read.options(**opts).schema(schema).csv(file_paths(spark, root, rel_paths))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
@@ -109,7 +112,8 @@ def _keyword_matches(spark: SparkSession, root: str, prefix: str) -> DataFrame:
     files = list_files(spark, root, prefix).select("file_path")
     kw = broadcast_if_small(keywords(spark, root, prefix))
     # The keyword is spliced into a LIKE pattern: '_' and '%' in it stay wildcards.
-    cond = F.like(F.col("file_path"), F.concat(F.lit("%"), F.col("keyword"), F.lit("%")))
+    plain = F.replace(F.col("keyword"), F.lit("\\"), F.lit("\\\\"))
+    cond = F.like(F.col("file_path"), F.concat(F.lit("%"), plain, F.lit("%")))
     return files.join(kw, cond, "inner")
 
 
@@ -154,15 +158,11 @@ def load_by_size(spark: SparkSession, root: str, table: str, prefix: str = "txn/
         "tier", F.when(F.col("byte_size") >= threshold, "large").otherwise("small"))
     tiers = {t: sorted(r.file_path for r in listing.where(F.col("tier") == t)
                        .select("file_path").collect()) for t in ("small", "large")}
-    parts = [read_csv_files(spark, root, paths, TXN_SCHEMA) for paths in tiers.values() if paths]
-    if parts:
-        loaded = parts[0]
-        for p in parts[1:]:
-            loaded = loaded.unionByName(p)
-        loaded.write.mode("append").parquet(table)
-    else:
-        spark.createDataFrame([], f"filename string, {TXN_SCHEMA}").write.mode("append").parquet(table)
-    counts = spark.read.parquet(table).groupBy(F.col("filename").alias("file_path")).agg(
+    loaded = read_csv_files(spark, root, tiers["small"], TXN_SCHEMA).unionByName(
+        read_csv_files(spark, root, tiers["large"], TXN_SCHEMA))
+    loaded.write.mode("append").parquet(table)
+    # Counted on what this load read: the table may hold rows of earlier loads.
+    counts = loaded.groupBy(F.col("filename").alias("file_path")).agg(
         F.count(F.lit(1)).alias("rows_loaded"))
     report = (listing.join(counts, "file_path", "left")
               .select("file_path", "byte_size", "tier",
@@ -193,14 +193,16 @@ INDICATOR_BASE = ("country_name", "country_code", "year")
 
 
 def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
-                           prefix: str = "uploads/", paths: list[str] | None = None) -> DataFrame:
+                           prefix: str = "uploads/", paths: list[str] | None = None,
+                           target: str | None = None) -> DataFrame:
     """Append country-indicator CSV files to the table of their indicator.
 
     The target of ``gdp_usd_23.csv`` is ``gdp_usd``: columns country_name, country_code
     (at most three characters), year (bigint) and ``gdp_usd`` (double). Headers match
     ignoring case, in any order; a missing column loads as NULL. A file is rejected whole
-    if its header names a column outside its target, a country code is too long, or a
-    year or indicator value is not a number. Returns one row per file with the reason.
+    if its header repeats a column or names one outside its target, a country code is too
+    long, or a year or indicator value is not a number. ``target`` sends all files to that
+    table instead. Returns one row per file with the reason.
     """
     if paths is not None:
         # List only the folder holding the given files.
@@ -212,12 +214,11 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     lines = numbered_lines(spark, root, prefix if paths is None else None, paths=paths)
     parsed = lines.select("file_path", "line_number", csv_fields("line").alias("fields"))
     name = F.element_at(F.split(F.col("file_path"), "/"), -1)
-    target = F.regexp_replace(name, r"_[0-9]+\.csv$", "")
+    target = F.lit(target) if target else F.regexp_replace(name, r"_[0-9]+\.csv$", "")
     header = (parsed.where(F.col("line_number") == 1)
               .select("file_path", F.transform("fields", lambda x: F.lower(F.trim(x))).alias("names")))
-    header = header.withColumn("target_table", F.regexp_replace(
-        F.element_at(F.split(F.col("file_path"), "/"), -1), r"_[0-9]+\.csv$", ""))
-    allowed = F.array(*[F.lit(c) for c in INDICATOR_BASE], F.col("target_table"))
+    header = header.withColumn("target_table", target)
+    allowed = F.array(*[F.lit(c) for c in INDICATOR_BASE], F.lower("target_table"))
     names = F.filter("names", lambda x: x.isNotNull())
     unknown = F.filter(names, lambda x: ~F.array_contains(allowed, x))
     header = header.withColumn(
@@ -232,7 +233,7 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
                        F.try_element_at(m, F.lit("country_name")).alias("country_name"),
                        F.try_element_at(m, F.lit("country_code")).alias("country_code"),
                        F.try_element_at(m, F.lit("year")).alias("year_text"),
-                       F.try_element_at(m, F.col("target_table")).alias("value_text"))
+                       F.try_element_at(m, F.lower("target_table")).alias("value_text"))
     rows = rows.select("file_path", "target_table", "country_name", "country_code",
                        F.expr("try_cast(trim(year_text) AS BIGINT)").alias("year"),
                        F.expr("try_cast(trim(value_text) AS DOUBLE)").alias("value"),
@@ -270,9 +271,10 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     return report
 
 
-def upload_file(spark: SparkSession, root: str, rel_path: str, tables_root: str) -> DataFrame:
-    """Upload one file (path relative to ``root``) to its indicator table."""
-    return upload_indicator_files(spark, root, tables_root, paths=[rel_path])
+def upload_file(spark: SparkSession, root: str, rel_path: str, tables_root: str,
+                target: str | None = None) -> DataFrame:
+    """Upload one file (path relative to ``root``) to ``target``, or to the table it is named for."""
+    return upload_indicator_files(spark, root, tables_root, paths=[rel_path], target=target)
 
 
 def indicator_csv_upload(spark: SparkSession, root: str, prefix: str = "uploads/") -> DataFrame:

@@ -43,10 +43,10 @@ def skim_milk_step(runs: DataFrame, stamp: str) -> DataFrame:
                               parse_text_timestamp("centrifuge_end_time"))
     with_minutes = runs.withColumn("__minutes", minutes)
     m = F.col("__minutes")
-    hours = F.round(m.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(16,6)")
-    # decimal(16,6) x decimal(21,12) fits decimal(38,18): the product is exact.
-    rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(21,12))")
-    energy = (hours * rate).cast("decimal(38,18)")
+    hours = F.round(m.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(14,6)")
+    # decimal(14,6) x decimal(23,17) fits decimal(38,23): the product is exact.
+    rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(23,17))")
+    energy = hours * rate
     cond = F.col("fat_percentage").isNotNull() & (F.col("fat_percentage") != "3")
     return update_where(with_minutes, cond, {
         "centrifuge_processing_time": m.cast("string"),
@@ -130,7 +130,9 @@ TYPED_MILK_COLUMNS = {
 def _typed(column: str, kind: str) -> F.Column:
     if kind == "timestamp":
         return parse_text_timestamp(column)
-    return F.expr(f"try_cast(trim({column}) AS {kind.upper()})")
+    # Casting alone would also take a type suffix, as in 2.5d.
+    number = F.trim(column).rlike("(?i)^([^a-z]*[0-9.](e[+-]?[0-9]+)?|[+-]?(nan|inf|infinity))$")
+    return F.when(number, F.expr(f"try_cast(trim({column}) AS {kind.upper()})"))
 
 
 def validate_typed(runs: DataFrame) -> tuple[DataFrame, DataFrame]:

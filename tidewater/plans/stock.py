@@ -125,3 +125,42 @@ SELECT days.product, days.day, COALESCE(per_day.observed, false) AS observed,
          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stock_amount
 FROM days LEFT JOIN per_day ON days.product = per_day.product AND days.day = per_day.day
 """
+
+
+def stock_matched_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each check, how many amounts were counted on the latest counted date and their range."""
+    s = _stock(spark, data_dir)
+    counted = s.where("stock_amount is not null").groupBy(
+        F.col("product").alias("_p"), F.col("date_of_check").alias("_d")).agg(
+        F.count("*").alias("counts"), F.min("stock_amount").alias("min_amount"), F.max("stock_amount").alias("max_amount"))
+    dated = latest_flagged_date(s, "product", "date_of_check", F.col("stock_amount").isNotNull(), "matched_date")
+    return (dated.join(counted, (F.col("product") == F.col("_p")) & (F.col("matched_date") == F.col("_d")), "left")
+            .select("id", "product", "date_of_check", "stock_amount", "matched_date",
+                    F.coalesce("counts", F.lit(0)).cast("bigint").alias("counts"), "min_amount", "max_amount"))
+
+
+STOCK_MATCHED_COUNTS_SQL = """
+WITH d AS (
+  SELECT r.id, r.product, r.date_of_check, r.stock_amount,
+         (SELECT MAX(v.date_of_check) FROM stock_checks v WHERE v.product = r.product
+            AND v.stock_amount IS NOT NULL AND v.date_of_check <= r.date_of_check) AS matched_date
+  FROM stock_checks r)
+SELECT d.*, (SELECT COUNT(*) FROM stock_checks v WHERE v.product = d.product AND v.date_of_check = d.matched_date
+               AND v.stock_amount IS NOT NULL) AS counts,
+       (SELECT MIN(stock_amount) FROM stock_checks v WHERE v.product = d.product AND v.date_of_check = d.matched_date) AS min_amount,
+       (SELECT MAX(stock_amount) FROM stock_checks v WHERE v.product = d.product AND v.date_of_check = d.matched_date) AS max_amount
+FROM d
+"""
+
+
+def stock_product_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's share of all checks, to watch the products that the fills must split."""
+    checks = read_table(spark, data_dir, "stock_checks").groupBy("product").agg(F.count("*").alias("checks"))
+    total = checks.agg(F.sum("checks").alias("_total"))
+    return checks.join(F.broadcast(total)).select("product", "checks", (F.col("checks") / F.col("_total")).alias("share"))
+
+
+STOCK_PRODUCT_SKEW_SQL = """
+SELECT product, COUNT(*) AS checks, COUNT(*) / (SELECT COUNT(*) FROM stock_checks) AS share
+FROM stock_checks GROUP BY product
+"""

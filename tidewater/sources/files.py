@@ -17,12 +17,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import checkpoint_root
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
 _GLOB_CHARS = re.compile(r"([\\{}\[\]*?])")
-SPLIT_BROADCAST_ROWS = 1_000_000
 
 
 def root_path(spark: SparkSession, root: str) -> str:
@@ -120,15 +118,15 @@ def numbered_lines(spark: SparkSession, root: str, prefix: str | None = "",
                    F.col("_metadata.file_block_start").alias("__blk"))
     if skip_blank:
         x = x.where(F.trim(F.col("line")) != "")
-    x = x.withColumn("__mid", F.monotonically_increasing_id())
+    # Split boundaries follow the number of cores at the time of reading. Lines and counts
+    # must come from one reading, so the numbered lines are kept before anything is counted.
+    checkpoint_root(spark)
+    x = x.withColumn("__mid", F.monotonically_increasing_id()).checkpoint()
     splits = x.groupBy("__uri", "__blk").agg(F.count(F.lit(1)).alias("__n"),
                                              F.min("__mid").alias("__first"))
     w = Window.partitionBy("__uri").orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("__off", F.coalesce(F.sum("__n").over(w), F.lit(0))).drop("__n")
-    # One row per input split: materialise it, and broadcast it when its size allows, so
-    # the lines themselves are never shuffled to be numbered.
-    checkpoint_root(spark)
-    splits = broadcast_if_small(splits.checkpoint(), SPLIT_BROADCAST_ROWS)
+    # One row per input split: Spark broadcasts it while it is small.
     j = x.join(splits, ["__uri", "__blk"])
     return j.select(relative_to(F.col("__uri"), base, encoded=True).alias("file_path"),
                     (F.col("__off") + F.col("__mid") - F.col("__first") + 1).alias("line_number"),

@@ -5,14 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _required_columns(spark: SparkSession, files: list[str]) -> set[str]:
+    """Columns that the first Parquet file declares as never NULL (Spark reads all as nullable)."""
+    if not files:
+        return set()
+    hadoop, parquet = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.parquet
+    path = hadoop.Path(spark._jvm.java.net.URI(files[0]))
+    source = parquet.hadoop.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    reader = parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFooter().getFileMetaData().getSchema().getFields()
+        return {f.getName() for f in fields if str(f.getRepetition()) == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def inferred_schema_rows(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """``(column_name, data_type, nullable, ordinal)`` of the files at ``path``.
 
     For Parquet the schema comes from file footers (merged across files), not from a scan
-    of the data. The result has one row per column.
+    of the data; a column is nullable unless the first file requires a value. The result has
+    one row per column.
     """
-    schema = spark.read.format(fmt).option("mergeSchema", "true").load(path).schema
-    rows = [(f.name, f.dataType.simpleString(), bool(f.nullable), i)
+    read = spark.read.format(fmt).option("mergeSchema", "true").load(path)
+    schema = read.schema
+    required = _required_columns(spark, read.inputFiles()) if fmt == "parquet" else set()
+    rows = [(f.name, f.dataType.simpleString(), f.name not in required, i)
             for i, f in enumerate(schema.fields, start=1)]
     return spark.createDataFrame(
         rows, "column_name string, data_type string, nullable boolean, ordinal int")

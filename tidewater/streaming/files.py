@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.plans.landing import CONTACT_SCHEMA, KEYWORD_FILE, TXN_SCHEMA
+from tidewater.plans.landing import CONTACT_SCHEMA, KEYWORD_FILE, TXN_SCHEMA, UNQUOTED_EMPTY
 from tidewater.sources.files import relative_to, root_path
 from tidewater.streaming.common import has_batches, read_batches, write_batch
 
@@ -18,7 +18,7 @@ from tidewater.streaming.common import has_batches, read_batches, write_batch
 def _csv_stream(spark: SparkSession, folder: str, schema: str, max_files: int, **options):
     opts = {"header": "true", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd",
             "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "recursiveFileLookup": "true",
-            "maxFilesPerTrigger": str(max_files)}
+            "maxFilesPerTrigger": str(max_files), "nullValue": UNQUOTED_EMPTY}
     opts.update(options)
     return spark.readStream.options(**opts).schema(schema).csv(folder)
 

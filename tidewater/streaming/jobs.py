@@ -82,17 +82,17 @@ QUERY_COLUMNS = ["query_id", "user_name", "role_name", "start_time", "end_time",
 
 def run_query_log_dedup(spark: SparkSession, source_dir: str, state_dir: str,
                         max_files: int = 1000) -> DataFrame:
-    """One row per query id; among differing copies the latest end time wins (NULL first)."""
+    """Append each logged query once to a table and return it.
+
+    Rows with one query id are copies, so the state holds ids only and a row is written when
+    its id first appears; the written table itself is free of repeats.
+    """
     use_rocksdb_state(spark)
     sink = f"{state_dir}/queries"
-    ql = _source(spark, source_dir, QUERY_LOG_SCHEMA, max_files)
-    rank = F.struct(F.col("end_time").isNotNull(), F.col("end_time"))
-    best = (ql.groupBy("query_id")
-            .agg(F.max_by(F.struct(*[c for c in QUERY_COLUMNS if c != "query_id"]), rank).alias("r"))
-            .select("query_id", "r.*"))
-    _run(best.writeStream.outputMode("update")
+    fresh = _source(spark, source_dir, QUERY_LOG_SCHEMA, max_files).dropDuplicates(["query_id"])
+    _run(fresh.writeStream.outputMode("append")
          .foreachBatch(lambda b, i: write_batch(b, sink, i)), state_dir, "queries_ckpt")
-    return latest_view(spark, sink, ["query_id"], QUERY_LOG_SCHEMA).select(*QUERY_COLUMNS)
+    return read_batches(spark, sink, QUERY_LOG_SCHEMA).select(*QUERY_COLUMNS)
 
 
 TRACKED = ["dept", "job_title", "city"]
