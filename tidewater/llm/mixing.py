@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, cap
 
 
 def block_quotas(cells: DataFrame, cap: int, block_words: int) -> DataFrame:
-    """``cells`` with ``blocks`` and ``quota``: Sainte-Laguë seats of every source in every shard.
+    """``cells`` with ``quota``: Sainte-Laguë seats of every source in every shard.
 
     ``cells`` has ``source, shard, source_size, target, cell_size, cell_target``. A source can
     claim each of its blocks at most ``cap`` times.
@@ -59,7 +59,7 @@ def block_quotas(cells: DataFrame, cap: int, block_words: int) -> DataFrame:
     order = Window.partitionBy("shard").orderBy(
         F.desc("quotient"), F.col("source").asc_nulls_last(), "k")
     return (claims.withColumn("won", F.row_number().over(order) <= F.col("seats"))
-            .groupBy("source", "shard", "source_size", "target", "blocks")
+            .groupBy("source", "shard", "source_size", "target", "cell_size")
             .agg(F.sum(F.col("won").cast("long")).alias("quota")))
 
 
@@ -70,7 +70,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     ``size`` counts the words of ``text`` (NULL: 0), ``target`` belongs to the document's
     source and ``taken`` says how many words the mix takes from the document, repeats
     counted: at most ``cap`` times its size. The words that a source gives differ from its
-    target by about half a block per shard at most, with errors of both signs. Reruns take the same
+    target by less than a block per shard, with errors of both signs. Reruns take the same
     words. A NULL source is a source of its own; repeated rows are taken on their own;
     documents without words give none; an empty table gives an empty result.
     """
@@ -92,9 +92,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: fl
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64("draw"), "draw", "doc_id", "size")
     placed = sized.withColumn("start", F.sum("size").over(
         order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
-    whole, part = F.floor(F.col("quota") / F.col("blocks")), F.col("quota") % F.col("blocks")
-    taken = whole * F.col("size") + F.greatest(
-        F.lit(0), F.least(F.col("size"), part * block_words - F.col("start")))
+    # A cell gives whole copies of itself, then its first documents up to the last word due.
+    due, held = F.col("quota") * block_words, F.greatest(F.lit(1), F.col("cell_size"))
+    whole = F.least(F.lit(cap), F.floor(due / held))
+    part = F.when(whole < cap, due - whole * held).otherwise(0)
+    taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), part - F.col("start")))
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("of")) & (F.col("shard") == F.col("at")))
             .select("doc_id", "size", "source_size", "target",
                     F.coalesce(taken, F.lit(0)).cast("long").alias("taken")))

@@ -144,6 +144,8 @@ class ShapeCrf:
 
     def decode(self, runs: Sequence[Sequence[str]]) -> list[np.ndarray]:
         """The best labels of each run of words, all runs stepping forward together."""
+        if not runs:
+            return []
         order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
         sizes = np.array([len(runs[i]) for i in order])
         first = np.cumsum(sizes) - sizes
