@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["access_log", "query_log", "tag_refs", "payments", "milk_runs", "stock_checks",
+TABLES = ["access_log", "access_feed", "query_log", "tag_refs", "payments", "milk_runs", "stock_checks",
           "employees", "employee_edits", "region_vertices", "area_vertices", "home_sales",
           "landed_files"]
 

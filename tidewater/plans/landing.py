@@ -8,15 +8,14 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.amounts import exact_sum
 from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_path
-from tidewater.sources.files import (csv_fields, file_paths, list_files, numbered_lines,
-                                     positional_fields, relative_to, root_path, select_files,
-                                     whole_files)
+from tidewater.sources.files import (csv_fields, list_files, numbered_lines, positional_fields,
+                                     relative_to, root_path, whole_files)
 
 CONTACT_SCHEMA = ("id bigint, first_name string, last_name string, catch_phrase string, "
                   "timestamp date")
@@ -44,36 +43,32 @@ def positional_csv_scan(spark: SparkSession, root: str, prefix: str = "txn/",
     return positional_fields(lines, width).withColumnRenamed("file_path", "filename")
 
 
-def read_csv_files(spark: SparkSession, root: str, rel_paths: list[str], schema: str,
+def read_csv_files(spark: SparkSession, root: str, prefix: str, schema: str, chosen: Column,
                    **options) -> DataFrame:
-    """Read headered CSV files (double-quote quoting) with ``filename`` lineage."""
+    """Read headered CSV files (double-quote quoting) with ``filename`` lineage.
+
+    ``chosen`` is a condition on ``_metadata``; Spark drops other files before reading.
+    """
     base = root_path(spark, root)
-    if not rel_paths:
-        return spark.createDataFrame([], f"filename string, {schema}")
     opts = {"header": "true", "quote": '"', "escape": '"', "mode": "FAILFAST",
             "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-            "nullValue": UNQUOTED_EMPTY}
+            "nullValue": UNQUOTED_EMPTY, "recursiveFileLookup": "true"}
     opts.update(options)
-    df = spark.read.options(**opts).schema(schema).csv(file_paths(spark, root, rel_paths))
+    df = spark.read.options(**opts).schema(schema).csv(f"{base}/{prefix}".rstrip("/"))
     cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    return df.select(relative_to(F.col("_metadata.file_path"), base, encoded=True).alias("filename"),
-                     *cols)
-
-
-def contact_files(spark: SparkSession, root: str, prefix: str = "contacts/") -> list[str]:
-    return select_files(spark, root, prefix, exclude_names=[KEYWORD_FILE])
+    return df.where(chosen).select(
+        relative_to(F.col("_metadata.file_path"), base, encoded=True).alias("filename"), *cols)
 
 
 def quoted_csv_scan(spark: SparkSession, root: str, prefix: str = "contacts/") -> DataFrame:
     """The contacts data files as typed rows (header skipped, double-quote quoting)."""
-    return read_csv_files(spark, root, contact_files(spark, root, prefix), CONTACT_SCHEMA)
+    return read_csv_files(spark, root, prefix, CONTACT_SCHEMA, F.col("_metadata.file_name") != KEYWORD_FILE)
 
 
 def rows_per_matching_file(spark: SparkSession, root: str, pattern: str = r".*[.]csv") -> DataFrame:
     """Data rows (non-blank lines after the header line) per file whose whole relative path
     matches ``pattern``; empty and header-only files are absent."""
-    paths = select_files(spark, root, "", pattern=pattern)
-    lines = numbered_lines(spark, root, paths=paths, skip_blank=False)
+    lines = numbered_lines(spark, root, skip_blank=False, chosen=lambda path: path.rlike(f"^(?:{pattern})$"))
     data = lines.where((F.col("line_number") > 1) & (F.trim("line") != ""))
     return data.groupBy(F.col("file_path").alias("filename")).agg(
         F.count(F.lit(1)).alias("number_of_rows"))
@@ -98,14 +93,9 @@ def lineage_csv_load(spark: SparkSession, root: str, prefix: str = "lineage/",
 
 def keywords(spark: SparkSession, root: str, prefix: str = "contacts/") -> DataFrame:
     """Distinct non-empty keywords: the first field of the data lines of keyword files."""
-    paths = select_files(spark, root, prefix, pattern=f".*(^|/){KEYWORD_FILE.replace('.', '[.]')}")
-    if not paths:
-        return spark.createDataFrame([], "keyword string")
-    kw = spark.read.options(header="true", quote='"', escape='"').csv(
-        file_paths(spark, root, paths))
-    first = kw.columns[0]
-    return (kw.select(F.col(first).alias("keyword"))
-            .where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct())
+    kw = read_csv_files(spark, root, prefix, "keyword string", F.col("_metadata.file_name") == KEYWORD_FILE,
+                        mode="PERMISSIVE")
+    return kw.select("keyword").where(F.col("keyword").isNotNull() & (F.col("keyword") != "")).distinct()
 
 
 def _keyword_matches(spark: SparkSession, root: str, prefix: str) -> DataFrame:
@@ -156,10 +146,9 @@ def load_by_size(spark: SparkSession, root: str, table: str, prefix: str = "txn/
     separately (files of at least ``threshold`` bytes are large), appended in one write."""
     listing = list_files(spark, root, prefix).withColumn(
         "tier", F.when(F.col("byte_size") >= threshold, "large").otherwise("small"))
-    tiers = {t: sorted(r.file_path for r in listing.where(F.col("tier") == t)
-                       .select("file_path").collect()) for t in ("small", "large")}
-    loaded = read_csv_files(spark, root, tiers["small"], TXN_SCHEMA).unionByName(
-        read_csv_files(spark, root, tiers["large"], TXN_SCHEMA))
+    large = F.col("_metadata.file_size") >= threshold
+    loaded = read_csv_files(spark, root, prefix, TXN_SCHEMA, ~large).unionByName(
+        read_csv_files(spark, root, prefix, TXN_SCHEMA, large))
     loaded.write.mode("append").parquet(table)
     # Counted on what this load read: the table may hold rows of earlier loads.
     counts = loaded.groupBy(F.col("filename").alias("file_path")).agg(
@@ -204,14 +193,12 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     long, or a year or indicator value is not a number. ``target`` sends all files to that
     table instead. Returns one row per file with the reason.
     """
+    chosen = lambda path: F.lit(True) if paths is None else path.isin(paths)
     if paths is not None:
-        # List only the folder holding the given files.
-        folder = posixpath.commonpath([posixpath.dirname(p) for p in paths])
-        listing = (list_files(spark, root, f"{folder}/" if folder else "").select("file_path")
-                   .where(F.col("file_path").isin(paths)))
-    else:
-        listing = list_files(spark, root, prefix).select("file_path")
-    lines = numbered_lines(spark, root, prefix if paths is None else None, paths=paths)
+        # Look only into the folder holding the given files.
+        prefix = posixpath.commonpath([posixpath.dirname(p) for p in paths])
+    listing = list_files(spark, root, prefix).select("file_path").where(chosen(F.col("file_path")))
+    lines = numbered_lines(spark, root, prefix, chosen=chosen)
     parsed = lines.select("file_path", "line_number", csv_fields("line").alias("fields"))
     name = F.element_at(F.split(F.col("file_path"), "/"), -1)
     target = F.lit(target) if target else F.regexp_replace(name, r"_[0-9]+\.csv$", "")
@@ -244,8 +231,8 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
                              & F.expr("try_cast(trim(value_text) AS DOUBLE)").isNull(),
                              "indicator not a number").alias("row_problem"))
     stage_path = work_path(spark, "indicator_upload_stage", fresh=True)
-    rows.write.mode("error").parquet(stage_path)
-    staged = spark.read.parquet(stage_path)
+    rows.write.partitionBy("target_table").parquet(stage_path)
+    staged = spark.read.schema(rows.schema).parquet(stage_path)
     per_file = staged.groupBy("file_path").agg(F.count(F.lit(1)).alias("n"),
                                                F.min("row_problem").alias("row_problem"))
     report = (listing.join(header.select("file_path", "target_table", "header_problem"),

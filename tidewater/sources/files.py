@@ -12,7 +12,7 @@ be sorted in one task, and the numbering does not depend on how files are split.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 _SCHEME = r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?"
-_GLOB_CHARS = re.compile(r"([\\{}\[\]*?])")
 
 
 def root_path(spark: SparkSession, root: str) -> str:
@@ -42,10 +41,6 @@ def relative_to(uri: Column, root: str, encoded: bool) -> Column:
     return F.substring(path, len(root) + 2, 1 << 30)
 
 
-def _escape(path: str) -> str:
-    return _GLOB_CHARS.sub(r"\\\1", path)
-
-
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """``(file_path, byte_size, last_modified)`` of every file below ``root/prefix``.
 
@@ -67,25 +62,6 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     return sized.unionByName(empty)
 
 
-def file_paths(spark: SparkSession, root: str, rel_paths: Iterable[str]) -> list[str]:
-    """Absolute, glob-escaped paths for a reader, from relative paths."""
-    base = root_path(spark, root)
-    return [_escape(f"{base}/{p}") for p in rel_paths]
-
-
-def select_files(spark: SparkSession, root: str, prefix: str = "", pattern: str | None = None,
-                 exclude_names: Iterable[str] = ()) -> list[str]:
-    """Relative paths below ``prefix`` whose whole path matches ``pattern`` (a regex),
-    excluding files with the given base names. The file list is metadata of the size of
-    a Spark file index and is returned to the caller for the reader."""
-    m = list_files(spark, root, prefix)
-    if pattern is not None:
-        m = m.where(F.col("file_path").rlike(f"^(?:{pattern})$"))
-    for name in exclude_names:
-        m = m.where(F.element_at(F.split("file_path", "/"), -1) != name)
-    return sorted(r.file_path for r in m.select("file_path").collect())
-
-
 def whole_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """``(file_path, text)``: one row per file below ``root/prefix``, empty files included."""
     base = root_path(spark, root)
@@ -93,27 +69,19 @@ def whole_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     texts = (spark.read.option("recursiveFileLookup", "true").text(where, wholetext=True)
              .select(relative_to(F.col("_metadata.file_path"), base, encoded=True).alias("file_path"),
                      F.col("value").alias("text")))
-    listing = list_files(spark, root, prefix).select("file_path")
-    return (listing.join(texts, "file_path", "left")
-            .select("file_path", F.coalesce("text", F.lit("")).alias("text")))
-
-
-def _read_text(spark: SparkSession, root: str, prefix: str | None, paths: list[str] | None):
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if paths is not None:
-        return reader.text(file_paths(spark, root, paths)) if paths else None
-    base = root_path(spark, root)
-    return reader.text(f"{base}/{prefix or ''}".rstrip("/"))
+    empty = list_files(spark, root, prefix).where("byte_size = 0").select("file_path", F.lit("").alias("text"))
+    return texts.unionByName(empty)
 
 
-def numbered_lines(spark: SparkSession, root: str, prefix: str | None = "",
-                   paths: list[str] | None = None, skip_blank: bool = True) -> DataFrame:
-    """``(file_path, line_number, line)``: lines of the selected files numbered from 1 in
-    file order. With ``skip_blank`` blank lines are dropped before numbering."""
+def numbered_lines(spark: SparkSession, root: str, prefix: str = "", skip_blank: bool = True,
+                   chosen: Callable[[Column], Column] | None = None) -> DataFrame:
+    """``(file_path, line_number, line)``: lines of the files below ``prefix`` numbered from 1
+    in file order. With ``skip_blank`` blank lines are dropped before numbering. ``chosen``
+    turns the relative path into a condition; other files are not read."""
     base = root_path(spark, root)
-    raw = _read_text(spark, root, prefix, paths)
-    if raw is None:
-        return spark.createDataFrame([], "file_path string, line_number bigint, line string")
+    raw = spark.read.option("recursiveFileLookup", "true").text(f"{base}/{prefix}".rstrip("/"))
+    if chosen is not None:
+        raw = raw.where(chosen(relative_to(F.col("_metadata.file_path"), base, encoded=True)))
     x = raw.select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("__uri"),
                    F.col("_metadata.file_block_start").alias("__blk"))
     if skip_blank:

@@ -87,8 +87,9 @@ def _compactions(spark: SparkSession, sink: str) -> dict[int, int]:
 
 
 def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
-                before_batch: int | None = None) -> DataFrame:
-    """The newest row per key over all batch outputs (optionally only earlier batches).
+                before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+    """The newest row per key over all batch outputs (optionally only earlier batches, or
+    only the keys in ``only``).
 
     When a compacted snapshot exists (see ``compact``), it replaces the batches it covers,
     so the work does not grow with the number of batches.
@@ -104,6 +105,8 @@ def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str
         log = snap.unionByName(log.where(F.col("batch_id") > upto))
     if before_batch is not None:
         log = log.where(F.col("batch_id") < before_batch)
+    if only is not None:
+        log = log.join(only, list(keys), "left_semi")
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__r"))
     return latest.select(*keys, "__r.*")

@@ -121,24 +121,24 @@ def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: s
               .select("employee_id", "e.*"))
     state_schema = "employee_id bigint, present boolean, dept string, job_title string, city string"
 
-    def current(before_batch: int) -> DataFrame:
-        edited = latest_view(spark, states, ["employee_id"], state_schema, before_batch)
-        kept = start.join(edited.select("employee_id"), "employee_id", "left_anti")
+    def current(before_batch: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        edited = latest_view(spark, states, ["employee_id"], state_schema, before_batch, only)
+        known = start if only is None else start.join(only, "employee_id", "left_semi")
+        kept = known.join(edited.select("employee_id"), "employee_id", "left_anti")
         return kept.unionByName(edited.where("present").drop("present"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, states, batch_id)
-        ids = batch.select("employee_id")
-        before = current(batch_id).join(ids, "employee_id", "left_semi")
-        after = current(batch_id + 1).join(ids, "employee_id", "left_semi")
+        # The written rows are the batch's state after it; only its employees are looked up before it.
+        written = read_batches(spark, states).where(F.col("batch_id") == batch_id).drop("batch_id")
+        before = current(batch_id, written.select("employee_id"))
+        after = written.where("present").drop("present")
         write_batch(column_changes(before, after, "employee_id", TRACKED), changes, batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, states, ["employee_id"], state_schema, batch_id)
 
     _run(latest.writeStream.outputMode("update").foreachBatch(handle), state_dir, "edits_ckpt")
-    edited = latest_view(spark, states, ["employee_id"], state_schema)
-    kept = start.join(edited.select("employee_id"), "employee_id", "left_anti")
-    return kept.unionByName(edited.where("present").drop("present"))
+    return current()
 
 
 def change_rows(spark: SparkSession, state_dir: str) -> DataFrame:
