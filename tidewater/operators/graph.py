@@ -6,7 +6,7 @@ degree is aggregated map-side and never gathered in one task. Each round maps ev
 to at most two edges, so the edge set never grows beyond twice the input; the rounds
 converge in O(log^2 n) (in practice a few times log n), leaving every component as a star
 around its smallest node. The edge set is checkpointed every round to cut lineage, and
-one small count per round tells the driver whether anything changed.
+one aggregation per round tells the driver whether only stars are left.
 """
 
 from __future__ import annotations
@@ -38,29 +38,25 @@ def _small_star(d: DataFrame) -> DataFrame:
     # Each node b links itself and its smaller neighbours to the smallest of them.
     smaller = d.where(F.col("v") < F.col("u"))
     m = smaller.groupBy("u").agg(F.min("v").alias("m"))
-    linked = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    own = m.select("u", F.col("m").alias("v"))
     # Every edge has a larger end, which has a smaller neighbour, so no edge is lost.
-    return _both_ways(linked.unionByName(own))
+    return _both_ways(smaller.join(m, "u").select(
+        F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v")))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)``: component is the smallest node id in the node's component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst`` (undirected). Node ids
-    must be orderable; isolated nodes are their own component. Rounds go on until nothing
-    changes.
+    must be orderable; isolated nodes are their own component. Rounds go on until all
+    components are found.
     """
     checkpoint_root(edges.sparkSession)
     d = _both_ways(edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(d)).checkpoint()
-        # Both are distinct sets: equal sizes and nothing new means nothing changed.
-        same = (nxt.count() == d.count()
-                and nxt.join(d, ["u", "v"], "left_anti").limit(1).count() == 0)
-        d = nxt
-        if same:
-            break
+    # Done once every edge joins the centre of a star, its smallest node, to a node without
+    # other edges.
+    while not (d.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("degree"))
+               .where("m < u and degree > 1").isEmpty()):
+        d = _small_star(_large_star(d)).checkpoint()
     comp = d.groupBy("u").agg(F.min("v").alias("mv")).select(
         F.col("u").alias("node"), F.least(F.col("u"), F.col("mv")).alias("component"))
     all_nodes = nodes.select("node").distinct()
