@@ -106,6 +106,16 @@ def test_mix_reaches_its_targets(spark):
     assert again == {r.doc_id: r.taken for r in rows}
 
 
+def test_small_sources_keep_their_share_of_a_large_mix(spark):
+    rows = [(f"large{i % 5}", 400) for i in range(500)] + [("short", 25)] * 60 + [(f"tiny{i}", 20) for i in range(9)]
+    docs = spark.createDataFrame([(i, "w " * n, s) for i, (s, n) in enumerate(rows)], "doc_id long, text string, source string")
+    taken, target = collections.Counter(), {}
+    for r in mixing.mix_sources(docs, shard_words=2048).collect():
+        taken[rows[r.doc_id][0]] += r.taken
+        target[rows[r.doc_id][0]] = r.target
+    assert len(target) == 15 and all(abs(taken[s] - t) <= 0.03 * t for s, t in target.items())
+
+
 def test_later_repeated_lines_go(spark):
     rows = ["a\nb\nc\nd", "x\na\nb\nc\ny", "a\nb", None, "", "a\n\nb\nc\nq", "r\nr\nr\nr\nr"]
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(_docs(spark, rows)).collect()}
