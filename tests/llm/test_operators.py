@@ -62,6 +62,18 @@ def test_repeated_substrings_match_brute_force(spark, texts, monkeypatch):
         assert {r.doc_id: (r.n_removed, bytes(r.kept)) for r in rows} == expected
 
 
+def test_rows_without_an_id_count_as_copies(spark, monkeypatch):
+    draw = random.Random(8)
+    say = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    once, often = say(500), say(450)
+    rows = [(None, say(350) + once + say(350)), (1, say(350) + once + say(350)),
+            *[(i, "x" * 9 + often + "y" * 350) for i in (None, None, 2, 3)], (4, say(350) + often + say(350))]
+    for group in (2048, 1):
+        monkeypatch.setattr(substring_dedup, "GROUP", group)
+        found = substring_dedup.cut_repeated_substrings(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted((r.doc_id or 0, r.n_removed) for r in found) == [(0, 0)] * 3 + [(1, 500), (2, 809), (3, 809), (4, 450)]
+
+
 def test_suffix_order_is_the_sorted_order():
     draw = random.Random(3)
     for _ in range(50):

@@ -189,25 +189,39 @@ def _single_strings(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
                                   | {"first": k, "string": Hasher(data).spans(start, start + length).view(np.int64)})
 
 
+def _stretches_of(docs: DataFrame, length: int) -> DataFrame:
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda b: _find_stretches(b, length), "doc_id long, low int, high int, anchor long, content long")
+
+
+def _with_bytes(kinds: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+    """``kinds`` with the ``bytes`` of the stretch ``at``; those without an id there are left out."""
+    return (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+            .join(kinds.withColumn("doc_id", F.col("at.doc_id")), "doc_id")
+            .select("anchor", "content", "times", "kinds", F.substring(
+                "text", F.col("at.low") + 1, F.col("at.high") - F.col("at.low") + F.lit(length)).alias("bytes")))
+
+
 def repeated_ranges(docs: DataFrame, length: int = 400) -> DataFrame:
     """``(doc_id, low, high)``: byte ranges (end exclusive) made of repeated strings; they overlap."""
     checkpoint_root(docs.sparkSession)
-    found = docs.select("doc_id", "text").mapInArrow(
-        lambda b: _find_stretches(b, length), "doc_id long, low int, high int, anchor long, content long")
+    found = _stretches_of(docs, length)
     # Finding the stretches twice costs less than keeping all of them. The few shared anchors are
     # kept: a plain table on both sides lets Spark split the join where an anchor is very common.
     shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor").checkpoint()
     met = found.join(shared, "anchor").checkpoint()
+    place = F.struct("doc_id", "low", "high")
     kinds = met.groupBy("anchor", "content").agg(
-        F.count("*").alias("times"), F.min(F.struct("doc_id", "low", "high")).alias("at"))
+        F.count("*").alias("times"), F.min(F.when(F.col("doc_id").isNotNull(), place)).alias("at"))
     kinds = kinds.join(kinds.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor").checkpoint()
 
     end = F.lit(length)
-    texts = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-             .join(kinds.where("kinds > 1").withColumn("doc_id", F.col("at.doc_id")), "doc_id")
-             .select("anchor", "content", "times", "kinds",
-                     F.substring("text", F.col("at.low") + 1, F.col("at.high") - F.col("at.low") + end).alias("bytes"))
-             .checkpoint())
+    several = kinds.where("kinds > 1")
+    # Stretches that only rows without an id hold are read from there, with a hash of the text as its id.
+    unnamed = docs.where("doc_id is null").select(F.xxhash64("text").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    places = _stretches_of(unnamed, length).groupBy("anchor", "content").agg(F.min(place).alias("at"))
+    texts = (_with_bytes(several, docs, length).unionByName(_with_bytes(
+        several.where("at is null").drop("at").join(places, ["anchor", "content"]), unnamed, length)).checkpoint())
     columns = "anchor long, content long, first long, last long"
     ranges = (texts.where(F.col("kinds") <= GROUP).repartition("anchor").sortWithinPartitions("anchor", "content")
               .mapInArrow(lambda b: _sort_groups(b, length), columns))
