@@ -186,6 +186,19 @@ def test_neighbours_with_odd_vectors(spark):
     assert hits >= 36
 
 
+def test_single_vectors_among_copies_find_their_neighbours(spark):
+    draw = np.random.default_rng(2)
+    vectors = np.concatenate([draw.normal(size=(200, 16)), np.repeat(draw.normal(size=(40, 16)), 200, axis=0)])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<double>")
+    got = collections.defaultdict(list)
+    for r in nearest.nearest_neighbours(table, F.col("vec_id") < 60).collect():
+        got[r.query_id].append(r.score)
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    best = np.sort(unit[:60] @ unit.T, axis=1)[:, -6:-1]
+    assert all(len(got[q]) == 5 for q in range(60))
+    assert np.mean([s >= best[q, 0] - 1e-9 for q in range(60) for s in got[q]]) > 0.9
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, severity int")

@@ -4,7 +4,8 @@ The tree is built on a bounded sample and holds only cluster centres. Every vect
 the leaf it reaches by always taking the nearest centre. A query walks the tree best bin
 first: a priority queue holds all branches seen so far, and the nearest one is opened next.
 How many leaves a query visits is calibrated: visits double until the queries of the sample
-find nearly all of their true neighbours.
+find nearly all of their true neighbours, and nearly all of those that are no near copies,
+which a mass of copies would otherwise outvote. A query whose leaves hold few vectors goes on.
 
 Queries meet vectors leaf by leaf in Spark tasks. Leaves above a fixed size are split into
 blocks that every query of the leaf visits, so crowded leaves cost more tasks, not more
@@ -26,6 +27,8 @@ SAMPLE_VECTORS, LEAF_SAMPLE = 20_000, 64
 BRANCHES = 8
 #: Vectors that a task holds at once.
 BLOCK = 4096
+#: Cosine from which two vectors are near copies.
+COPY = 0.99
 
 
 class KMeansTree:
@@ -65,32 +68,47 @@ class KMeansTree:
                 at[rows] = below[(vectors[rows] @ self.centres[below].T).argmax(axis=1)]
         return at
 
-    def visit(self, vector: np.ndarray, leaves: int) -> list[int]:
-        """The first ``leaves`` leaves, best bin first."""
-        near, queue, found = self.centres @ vector, [(0.0, 0)], []
-        while queue and len(found) < leaves:
+    def visit(self, vector: np.ndarray, leaves: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves, best bin first, and more until they hold ``least`` vectors.
+
+        ``held`` has the number of vectors by node.
+        """
+        near, queue, found, met = self.centres @ vector, [(0.0, 0)], [], 0
+        while queue and (len(found) < leaves or met < least):
             _, node = heapq.heappop(queue)
             for child in self.children[node]:
                 heapq.heappush(queue, (-near[child], child))
             if not self.children[node]:
                 found.append(node)
+                met += 0 if held is None else int(held[node])
         return found
 
     def calibrate(self, vectors: np.ndarray, k: int, recall: float, queries: int = 300) -> int:
-        """The leaves to visit so that sample queries find ``recall`` of their ``k`` nearest."""
-        own = self.leaf_of(vectors)
-        asked = np.linspace(0, len(vectors) - 1, min(queries, len(vectors))).astype(int)
-        scores = vectors[asked] @ vectors.T
-        scores[np.arange(len(asked)), asked] = -np.inf
-        best = np.argsort(-scores, axis=1)[:, :k]
-        orders = [self.visit(vectors[q], len(self.leaves)) for q in asked]
-        rank = np.zeros(len(self.children), np.int64)
-        needed = []
-        for order, near in zip(orders, best, strict=True):
-            rank[order] = np.arange(1, len(order) + 1)
-            needed += rank[own[near]].tolist()
+        """The leaves to visit so that sample queries find ``recall`` of their ``k`` nearest.
+
+        The same share is found of the neighbours that are no near copies. Where these are
+        rare, more of the sample is asked for them.
+        """
+        own, rank = self.leaf_of(vectors), np.zeros(len(self.children), np.int64)
+        needed, apart = [], []
+        for at in range(0, len(vectors), queries):
+            asked = np.arange(at, min(at + queries, len(vectors)))
+            scores = vectors[asked] @ vectors.T
+            scores[np.arange(len(asked)), asked] = -np.inf
+            best = np.argpartition(-scores, min(k, len(vectors)) - 1, axis=1)[:, :k]
+            single = np.take_along_axis(scores, best, axis=1) < COPY
+            for q, near, alone in zip(asked, best, single, strict=True):
+                if at and not alone.any():
+                    continue
+                order = self.visit(vectors[q], len(self.leaves))
+                rank[order] = np.arange(1, len(order) + 1)
+                needed += [] if at else rank[own[near]].tolist()
+                apart += rank[own[near[alone]]].tolist()
+            if 2 * len(apart) >= queries * k:
+                break
         visits = 1
-        while visits < len(self.leaves) and np.mean(np.array(needed) <= visits) < recall:
+        while visits < len(self.leaves) and any(
+                np.mean(np.array(ranks) <= visits) < recall for ranks in (needed, apart) if ranks):
             visits *= 2
         return min(visits, len(self.leaves))
 
@@ -175,16 +193,21 @@ def nearest_neighbours(table: DataFrame, queries: Column, k: int = 5, recall: fl
             leaves = tree.leaf_of(_unit(_matrix(batch.column("vector")))) if batch.num_rows else np.empty(0, np.int64)
             yield pa.record_batch({"vec_id": batch.column("vec_id"), "vector": batch.column("vector"), "leaf": leaves})
 
+    kind = table.schema["embedding"].dataType.simpleString()
+    placed = rows.select("vec_id", "vector").mapInArrow(place, f"vec_id long, vector {kind}, leaf long")
+    # One row per leaf at most, and leaves are bounded by the sample.
+    counts = placed.groupBy("leaf").count().collect()
+    blocks = table.sparkSession.createDataFrame([(leaf, -(-n // BLOCK)) for leaf, n in counts], "leaf long, blocks long")
+    held_by = np.zeros(len(tree.children), np.int64)
+    for leaf, n in counts:
+        held_by[leaf] = n
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = _unit(_matrix(batch.column("vector"))) if batch.num_rows else []
             yield pa.record_batch({"vec_id": batch.column("vec_id"), "vector": batch.column("vector"),
-                                   "leaf": pa.array([tree.visit(v, visits) for v in units], pa.list_(pa.int64()))})
+                                   "leaf": pa.array([tree.visit(v, visits, held_by, 4 * k) for v in units], pa.list_(pa.int64()))})
 
-    kind = table.schema["embedding"].dataType.simpleString()
-    placed = rows.select("vec_id", "vector").mapInArrow(place, f"vec_id long, vector {kind}, leaf long")
-    # One row per leaf at most, and leaves are bounded by the sample.
-    blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     routed = rows.where("asks").select("vec_id", "vector").mapInArrow(
         route, f"vec_id long, vector {kind}, leaf array<long>").withColumn("leaf", F.explode("leaf"))
     held = placed.join(F.broadcast(blocks), "leaf").select(
