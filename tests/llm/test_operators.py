@@ -134,6 +134,12 @@ def test_later_repeated_lines_go(spark):
     assert got == {0: ("a\nb\nc\nd", 0), 1: ("x\ny", 3), 2: ("a\nb", 0), 3: (None, 0), 4: ("", 0), 5: ("q", 4), 6: ("r\nr\nr", 2)}
 
 
+def test_repeated_paragraphs_with_blank_lines_between_go(spark):
+    rows = ["first part\n\nsecond part", "new\nfirst part\n\nsecond part\nend", "first part\nsecond part", "u\n\n\nv", "u\n \n\nv\nw"]
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.drop_repeated_lines(_docs(spark, rows)).collect()}
+    assert got == {0: (rows[0], 0), 1: ("new\nend", 3), 2: (rows[2], 0), 3: (rows[3], 0), 4: ("w", 4)}
+
+
 def test_personal_data_patterns_and_added_spans(spark):
     rows = ["mail a.b@example.com or +1 (212) 555-0142", "call (212) 555-0142 today", None, "", "in 2024 version 2.0"]
     got = {r.doc_id: ([tuple(x) for x in r.base], [tuple(x) for x in r.spans])

@@ -1,6 +1,7 @@
 """Remove passages that repeat across documents, found by overlapping windows of lines.
 
-Every three consecutive lines with text in them form a window. A window's first occurrence
+Every three consecutive lines with text in them form a window, and so do two with blank lines
+between them, as paragraphs have. A window's first occurrence
 in document order stays, later ones go: the line ranges they cover are merged and cut out.
 A removed line always survives in the first occurrence, so no text is lost altogether.
 """
@@ -18,18 +19,26 @@ _KEY = ["doc_id", "print"]
 def line_windows(docs: DataFrame, size: int = 3) -> DataFrame:
     """``(doc_id, print, hash, low, high)``: all windows of ``size`` non-blank lines.
 
+    Fewer non-blank lines, two at least, form a window too if blank ones between them make up
+    ``size`` lines; the blank lines then count for equality.
     ``low`` and ``high`` are the first and last line number, ``print`` a hash of the text.
     """
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n", -1),
                         lambda line, i: F.struct(i.alias("i"), F.length(F.trim(line)).alias("n"),
                                                  F.xxhash64(line).alias("h")))
     at = lambda k: F.get("lines", F.col("k") + k)
+    window = lambda n, *more: F.struct(F.xxhash64(*[at(k)["h"] for k in range(n)], *more).alias("hash"),
+                                       at(0)["i"].alias("low"), at(n - 1)["i"].alias("high"))
+    below = lambda k: at(k)["i"] - at(0)["i"]
+    windows = [F.when(F.col("k") + size <= F.size("lines"), window(size))]
+    windows += [F.when((below(n - 1) >= size - 1) & (below(n - 2) < size - 1), window(n, *map(below, range(1, n))))
+                for n in range(2, size)]
+    least = min(size, 2)
     return (docs.select("doc_id", F.xxhash64("text").alias("print"),
                         F.filter(lines, lambda x: x["n"] > 0).alias("lines"))
-            .where(F.size("lines") >= size)
-            .select("*", F.explode(F.sequence(F.lit(0), F.size("lines") - size)).alias("k"))
-            .select(*_KEY, F.xxhash64(*[at(k)["h"] for k in range(size)]).alias("hash"),
-                    at(0)["i"].alias("low"), at(size - 1)["i"].alias("high")))
+            .where(F.size("lines") >= least)
+            .select("*", F.explode(F.sequence(F.lit(0), F.size("lines") - least)).alias("k"))
+            .select(*_KEY, F.inline(F.array_compact(F.array(*windows)))))
 
 
 def repeated_ranges(windows: DataFrame) -> DataFrame:
@@ -54,8 +63,8 @@ def drop_repeated_lines(docs: DataFrame, size: int = 3) -> DataFrame:
     """``docs`` with later occurrences of repeated windows cut from ``text``.
 
     Adds ``n_lines`` and ``n_removed``. Lines count as equal if all their characters are;
-    blank lines form no windows and go only with lines around them. Documents of fewer than
-    ``size`` lines with text stay as they are, NULL texts too. Rows that repeat both id and
+    blank lines alone form no windows and go only with lines around them. Documents of fewer
+    than ``size`` lines stay as they are, NULL texts too. Rows that repeat both id and
     text count as one document and keep the same lines. An empty table stays empty.
     """
     checkpoint_root(docs.sparkSession)
