@@ -104,6 +104,17 @@ def test_contamination_matches_a_scan(spark, texts):
         assert got[i] == (len(words), len(hit), sorted(found))
 
 
+def test_benchmark_parts_are_read_one_at_a_time(spark, monkeypatch):
+    steps, parts, count = [], decontamination._parts, decontamination._frequencies
+    monkeypatch.setattr(decontamination, "PART_BYTES", 10)
+    monkeypatch.setattr(decontamination, "_parts", lambda b: (steps.append("read") or part for part in parts(b)))
+    monkeypatch.setattr(decontamination, "_frequencies", lambda *a: steps.append("count") or count(*a))
+    items = spark.createDataFrame([(1, "red lamp post"), (2, "old stone wall")], "item_id long, text string")
+    marked = decontamination.mark_contamination(_docs(spark, ["an old stone wall", "a red lamp post"]), items)
+    assert steps == ["read", "count"] * 2
+    assert {r.doc_id: r["items"] for r in marked.collect()} == {0: [2], 1: [1]}
+
+
 def test_mix_reaches_its_targets(spark):
     docs = _docs(spark, [None, ""] + ["w " * (1 + i * 37 % 900) for i in range(600)])
     rows = mixing.mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()

@@ -15,6 +15,7 @@ documents are never shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -152,7 +153,8 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, keep: Sequence[str
     out = docs.select(*through, F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("_hits"),
                       F.array().cast(marks[2].dataType).alias("_items"))
 
-    for part in [*_parts(benchmark)] or [[]]:
+    parts = _parts(benchmark)
+    for part in chain([next(parts, [])], parts):  # one part at a time is held here
         index = WindowIndex(part, window, shingle)
         index.choose(_frequencies(docs, index))
         shared = spark.sparkContext.broadcast(index)
