@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,13 @@ from tidewater.llm import (
     nearest,
     pii,
     quality,
+    ranked_search,
     substring_dedup,
+    token_store,
     toxicity,
     url_filter,
 )
+from tidewater.session import work_path
 from tidewater.sources.tables import read_table
 
 
@@ -86,3 +91,21 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest other vectors of every fiftieth embedding."""
     return nearest.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def benchmark_related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that are closest to each benchmark item by their words."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def tokenized_documents(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Write the token ids of all documents and read back where each one lies, with a checksum.
+
+    ``tokenizer`` is the path of a tokenizer file; by default ``byte_bpe_50k.json`` in the folder
+    that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    folder = token_store.write_tokens(read_table(spark, data_dir, "documents"), vocabulary,
+                                      work_path(spark, "tokens", fresh=True))
+    return token_store.token_digests(spark, folder)
