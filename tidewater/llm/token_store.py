@@ -24,9 +24,11 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,8 @@ from tidewater.llm.text import byte_slices
 BLOCK_IDS = 1 << 20
 #: Bytes of text, and different parts of it, that are encoded at once.
 ENCODE_BYTES, ENCODE_PIECES = 1 << 23, 20_000
-#: Encoded parts that a task remembers; beyond that many it starts afresh.
-KNOWN_PIECES = 500_000
+#: Encoded parts that a worker remembers; beyond that many it starts afresh.
+KNOWN_PIECES = 1_000_000
 #: The fewest places that make a pair worth a rule.
 LEAST_PLACES = 8
 #: A pass that shortens the block by less than this share is the last.
@@ -48,12 +50,17 @@ LEAST_GAIN = 0.01
 #: Closes every document.
 END_ID = 0
 
+_MARKS = ".,;:!?"
+_OTHER, _SPACE, _VISIBLE, _MARK, _LETTER = range(5)
+_KIND = np.array([_SPACE if c == " " else _LETTER if c.isalpha() else _MARK if c in _MARKS else _VISIBLE
+                  if "!" <= c <= "~" else _OTHER for c in map(chr, range(128))] + [_OTHER] * 128, dtype=np.uint8)
+
 _BLOCKS = ("shard long, block int, offset long, n_tokens long, doc_ids array<long>, ends array<long>, base int, "
            "rules binary, lengths binary, symbols binary")
 
 
-def _disjoint_pairs(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Pairs ``(left << 32 | right)``, most frequent first, none of whose occurrences overlap.
+def _disjoint_pairs(pairs: np.ndarray, counts: np.ndarray, half: int) -> np.ndarray:
+    """Pairs ``(left << half | right)``, most frequent first, none of whose occurrences overlap.
 
     A number that is the left half of one pair is never the right half of another. Choosing
     stops at pairs far less frequent than the first, as new pairs may come before them.
@@ -62,7 +69,7 @@ def _disjoint_pairs(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     order = np.lexsort((pairs, -counts))
     order = order[:np.searchsorted(-counts[order], -(counts[order[0]] // 32), "right")]
     for pair in pairs[order].tolist():
-        left, right = pair >> 32, pair & 0xFFFFFFFF
+        left, right = pair >> half, pair & (1 << half) - 1
         if left == right:
             if left not in side:
                 side[left] = "both"
@@ -70,46 +77,43 @@ def _disjoint_pairs(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
         elif side.get(left, "left") == "left" and side.get(right, "right") == "right":
             side[left], side[right] = "left", "right"
             chosen.append(pair)
-    return np.array(chosen, dtype=np.int64)
+    return np.array(chosen, dtype=pairs.dtype)
 
 
 def compress(ids: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(symbols, rules, lengths)`` of a sequence of ids below ``base``."""
-    symbols, rules, lengths = ids.astype(np.int64), [], []
-    size = lambda x: np.where(x < base, 1, np.append(np.concatenate(lengths) if lengths else np.empty(0, np.int64), 1)[
-        np.maximum(x - base, -1)])
-    known = base
+    # Where all numbers fit into 16 bits, pairs fit into 32, which halves the work.
+    symbol, pair, half, most = (np.uint16, np.uint32, 16, 1 << 16) if base < 60_000 else (np.uint32, np.uint64, 32, 1 << 31)
+    symbols, rules, lengths = ids.astype(symbol), np.empty((0, 2), np.int64), np.ones(base, np.int64)
     while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
+        pairs = symbols[:-1].astype(pair) << pair(half) | symbols[1:]
         # In a run of equal numbers only every second pair can be replaced.
         same = np.flatnonzero(symbols[:-1] == symbols[1:])
-        begins = np.diff(same, prepend=-2) != 1
-        begin = np.maximum.accumulate(np.where(begins, same, 0))
-        pairs[same[(same - begin) % 2 == 1]] = -1
-        distinct, counts = np.unique(pairs, return_counts=True)
-        often = (counts >= LEAST_PLACES) & (distinct >= 0)
-        if not often.any():
+        begin = np.maximum.accumulate(np.where(np.diff(same, prepend=-2) != 1, same, 0))
+        usable = np.ones(len(pairs), dtype=bool)
+        usable[same[(same - begin) % 2 == 1]] = False
+        distinct, counts = np.unique(pairs[usable], return_counts=True)
+        often = counts >= LEAST_PLACES
+        if not often.any() or len(lengths) == most:
             break
-        chosen = _disjoint_pairs(distinct[often], counts[often])
+        chosen = _disjoint_pairs(distinct[often], counts[often], half)[:most - len(lengths)]
         by_value = np.argsort(chosen)
-        left, right = chosen >> 32, chosen & 0xFFFFFFFF
-        halves = np.zeros((2, known), dtype=bool)
+        left, right = (chosen >> pair(half)).astype(np.int64), (chosen & pair((1 << half) - 1)).astype(np.int64)
+        halves = np.zeros((2, len(lengths)), dtype=bool)
         halves[0, left], halves[1, right] = True, True
-        hit = np.flatnonzero(halves[0][symbols[:-1]] & halves[1][symbols[1:]])
+        hit = np.flatnonzero(halves[0][symbols[:-1]] & halves[1][symbols[1:]] & usable)
         at = by_value[np.minimum(np.searchsorted(chosen, pairs[hit], sorter=by_value), len(chosen) - 1)]
         found = chosen[at] == pairs[hit]
         hit, at = hit[found], at[found]
-        lengths.append(size(left) + size(right))
-        rules.append(np.stack([left, right], axis=1))
-        symbols[hit] = known + at
+        symbols[hit] = len(lengths) + at
+        lengths = np.append(lengths, lengths[left] + lengths[right])
+        rules = np.append(rules, np.stack([left, right], axis=1), axis=0)
         keep = np.ones(len(symbols), dtype=bool)
         keep[hit + 1] = False
-        known += len(chosen)
         symbols = symbols[keep]
         if len(hit) < LEAST_GAIN * len(symbols):
             break
-    join = lambda x, shape: np.concatenate(x).astype("<u4") if x else np.empty(shape, "<u4")
-    return symbols.astype("<u4"), join(rules, (0, 2)), join(lengths, 0)
+    return symbols.astype("<u4"), rules.astype("<u4"), lengths[base:].astype("<u4")
 
 
 def expand(symbols: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
@@ -137,42 +141,55 @@ def ids_between(block: dict, low: int, high: int) -> np.ndarray:
     ends = np.cumsum(sizes)
     first, last = np.searchsorted(ends, low, "right"), np.searchsorted(ends, high, "left") + 1
     skipped = low - (int(ends[first - 1]) if first else 0)
-    return expand(symbols[first:last], np.frombuffer(block["rules"], "<u4").reshape(-1, 2), base)[skipped:skipped + high - low]
+    symbols, sizes, rules = symbols[first:last], sizes[first:last], np.frombuffer(block["rules"], "<u4").reshape(-1, 2)
+    if len(symbols) < len(rules):
+        return expand(symbols, rules, base)[skipped:skipped + high - low]
+    # For many numbers it is quicker to expand every pair once and to copy from there.
+    plain = np.append(np.arange(base, dtype="<u4"), expand(np.arange(base, base + len(rules)), rules, base))
+    begin = np.append(np.arange(base), base + np.cumsum(lengths, dtype=np.int64) - lengths)
+    place = np.cumsum(sizes) - sizes
+    return plain[np.repeat(begin[symbols] - place, sizes) + np.arange(int(sizes.sum()))][skipped:skipped + high - low]
 
 
 def _splits_at_spaces(vocabulary: str) -> bool:
-    """Whether the tokenizer sees a word and the space before it apart from the rest of the text."""
+    """Whether the tokenizer sees a word with the space before it apart from the rest of the text."""
     parts = json.loads(vocabulary)
     before = parts.get("pre_tokenizer") or {}
     return (parts.get("normalizer") is None and before.get("type") == "ByteLevel" and before.get("use_regex", True)
             and not before.get("add_prefix_space") and not any(
-                t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts.get("added_tokens", [])))
+                t["lstrip"] or t["rstrip"] or re.search(f"[ {_MARKS}]", t["content"]) for t in parts.get("added_tokens", [])))
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, split: bool) -> np.ndarray:
     """Where the parts start that can be encoded on their own; every text is one if not ``split``.
 
     A space next to a visible ASCII character always opens a new part: no token holds a space
-    behind other characters, and white space in front of a word keeps its last space for it.
+    behind other characters, and white space in front of a word keeps its last space for it. So
+    does a mark such as a comma right behind an ASCII letter.
     """
     cut = np.zeros(len(data) + 1, dtype=bool)
     if split:
-        visible = np.zeros(len(data) + 1, dtype=bool)
-        visible[:-1] = (data > 0x20) & (data < 0x7F)
-        after = visible[1:].copy()
+        kind = np.append(_KIND[data], _OTHER)
+        after = kind[1:] >= _VISIBLE
         after[offsets[1:][offsets[1:] > 0] - 1] = False  # the next text is no neighbour
-        cut[1:-1] = (data[1:] == 0x20) & (visible[:-2] | after[1:])
+        cut[1:-1] = (((kind[1:-1] == _SPACE) & ((kind[:-2] >= _VISIBLE) | after[1:]))
+                     | ((kind[1:-1] == _MARK) & (kind[:-2] == _LETTER)))
     cut[offsets] = True
     return np.flatnonzero(cut[:-1])
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[int, np.ndarray]]:
-    """``(doc_id, ids)`` of every text; parts that occur again are encoded once."""
+@lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> tuple:
+    """The tokenizer, whether texts can be split for it, and parts encoded so far; kept between tasks."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer, split = Tokenizer.from_str(vocabulary), _splits_at_spaces(vocabulary)
-    known: dict[str, bytes] = {}
+    return Tokenizer.from_str(vocabulary), _splits_at_spaces(vocabulary), {}
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: str) -> Iterator[tuple[int, np.ndarray]]:
+    """``(doc_id, ids)`` of every text; parts that occur again are encoded once."""
+    tokenizer, split, known = _tokenizer(vocabulary)
     for batch in batches:
         for rows, data, offsets in byte_slices(batch, max_bytes=ENCODE_BYTES):
             starts = _pieces(data, offsets, split)
