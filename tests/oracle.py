@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["access_log", "access_feed", "query_log", "tag_refs", "payments", "milk_runs", "stock_checks",
           "employees", "employee_edits", "region_vertices", "area_vertices", "home_sales",
-          "landed_files"]
+          "landed_files", "edit_deliveries", "zone_vertices", "feed_files"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

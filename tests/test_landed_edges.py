@@ -4,6 +4,7 @@ import os
 
 from tidewater.plans import json_docs, landing
 from tidewater.sources.files import numbered_lines
+from tidewater.sources.named import NamedTables
 from tidewater.sources.schema import inferred_schema_rows
 
 
@@ -42,11 +43,12 @@ def test_keyword_with_a_backslash(spark, tmp_path):
 
 def test_upload_ignores_case_and_takes_a_target(spark, tmp_path):
     _write(tmp_path, "uploads/GDP_usd_1.csv", "country_name,country_code,year,GDP_usd\nA,AAA,2001,1.5\n")
-    report = landing.upload_file(spark, str(tmp_path), "uploads/GDP_usd_1.csv", str(tmp_path / "t1")).first()
+    tables = NamedTables(spark, str(tmp_path / "tables"))
+    report = landing.upload_indicator_files(tables, str(tmp_path), "edges.uploads").first()
     assert (report.target_table, report.loaded, report.rows_uploaded) == ("GDP_usd", True, 1)
     _write(tmp_path, "uploads/new.csv", "country_name,country_code,year,rate\nA,AAA,2001,1.5\n")
-    landing.upload_file(spark, str(tmp_path), "uploads/new.csv", str(tmp_path / "t1"), target="rate")
-    assert spark.read.parquet(str(tmp_path / "t1" / "rate")).first().rate == 1.5
+    landing.upload_file(tables, str(tmp_path), "uploads/new.csv", "Other_DB.Rates.Rate")
+    assert tables.read("other_db.rates.rate").first().rate == 1.5
 
 
 def test_second_load_counts_its_own_rows(spark, tmp_path):

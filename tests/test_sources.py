@@ -4,6 +4,7 @@ import os
 
 from tidewater.plans import landing
 from tidewater.sources.files import list_files, numbered_lines, whole_files
+from tidewater.sources.named import NamedTables
 
 
 def _files(root, files):
@@ -66,7 +67,7 @@ def test_size_tiers_at_the_threshold(spark, tmp_path):
 
 
 def test_upload_matches_headers_and_rejects_whole_files(spark, tmp_path):
-    root, tables = str(tmp_path / "land"), str(tmp_path / "tables")
+    root, tables = str(tmp_path / "land"), NamedTables(spark, str(tmp_path / "tables"))
     # Made-up indicator files: reordered mixed-case header with a missing column, a
     # four-letter code, a non-numeric year, an unknown column, and a quoted comma.
     _files(root, {
@@ -76,18 +77,18 @@ def test_upload_matches_headers_and_rejects_whole_files(spark, tmp_path):
         "up/life_expectancy_4.csv": "country_name,year,life_expectancy,notes\nEe,2001,70,n/a\n",
         "up/life_expectancy_5.csv": "country_name,country_code,year,life_expectancy\nEf,EFF,2003,71.5\n",
     })
-    rep = {r.file_path: r for r in landing.upload_indicator_files(spark, root, tables, "up/").collect()}
+    rep = {r.file_path: r for r in landing.upload_indicator_files(tables, root, "uploads.indicators", "up/").collect()}
     assert {k: (v.target_table, v.loaded, v.rows_uploaded) for k, v in rep.items()} == {
         "up/gdp_usd_1.csv": ("gdp_usd", True, 2), "up/gdp_usd_2.csv": ("gdp_usd", False, 0),
         "up/life_expectancy_3.csv": ("life_expectancy", False, 0),
         "up/life_expectancy_4.csv": ("life_expectancy", False, 0),
         "up/life_expectancy_5.csv": ("life_expectancy", True, 1)}
     assert "unknown column notes" == rep["up/life_expectancy_4.csv"].reason
-    gdp = sorted(map(tuple, spark.read.parquet(f"{tables}/gdp_usd").collect()), key=str)
+    gdp = sorted(map(tuple, tables.read("uploads.indicators.gdp_usd").collect()), key=str)
     assert gdp == [("Aland", None, 2001, 1.5), ("Bee, Land", None, 2002, 2.0)]
-    one = landing.upload_file(spark, root, "up/life_expectancy_5.csv", tables).collect()
+    one = landing.upload_file(tables, root, "up/life_expectancy_5.csv", "uploads.indicators.life_expectancy").collect()
     assert [(r.file_path, r.loaded, r.rows_uploaded) for r in one] == [("up/life_expectancy_5.csv", True, 1)]
-    assert spark.read.parquet(f"{tables}/life_expectancy").count() == 2
+    assert tables.read("uploads.indicators.life_expectancy").count() == 2
 
 
 def test_json_lines_elements(spark, tmp_path):

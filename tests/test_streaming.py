@@ -136,3 +136,65 @@ def test_contacts_copy_loads_each_file_once_and_rejects_bad_values(spark, tmp_pa
         fs.run_contacts_copy(spark, root, table, ckpt)
     rows = sorted(tuple(r) for r in fs.contacts_table(spark, table).collect())
     assert [r[:2] for r in rows] == [("contacts/a.csv", 1), ("contacts/a.csv", 1), ("contacts/b.csv", 2)]
+
+
+def _delivered(spark, rows, path):
+    from tidewater.streaming.deliveries import DELIVERED_EDITS
+    spark.createDataFrame(rows, DELIVERED_EDITS).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_delivery_changes_survive_stops_and_repeats(spark, tmp_path, monkeypatch):
+    from tidewater.streaming import deliveries
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    base = spark.createDataFrame([(1, "a", "x", "p"), (2, "b", "y", "q")],
+                                 "employee_id bigint, dept string, job_title string, city string")
+    day = lambda m: dt.date(2024, m, 1)
+    # Made-up edits: a change, an insert, an edit that changes nothing, and a delete that comes late.
+    change, insert = (10, 1, "update", T(2024, 1, 5), "z", "x", "p"), (11, 3, "insert", T(2024, 1, 6), "d", None, "r")
+    same, leave = (12, 2, "update", T(2024, 1, 7), "b", "y", "q"), (9, 1, "delete", T(2024, 1, 4), None, None, None)
+    _delivered(spark, [(*change, day(2)), (*change, day(2)), (*same, day(2)), (*insert, day(3)), (*leave, day(3))], src)
+    first = sorted(map(tuple, deliveries.run_delivery_feed(spark, base, src, state).collect()), key=str)
+    assert first == [(day(2), 1, "a", "x", "p", "DELETE", True), (day(2), 1, "z", "x", "p", "INSERT", True),
+                     (day(3), 3, "d", None, "r", "INSERT", False)]
+    # The same edits again and one that removes an employee; the job stops after writing the changes.
+    _delivered(spark, [(*change, day(4)), (*insert, day(4)), (13, 3, "delete", T(2024, 2, 1), None, None, None, day(4))], src)
+    write = deliveries.write_batch
+
+    def stop(rows, sink, batch_id):
+        if sink.endswith("delivered_states"):
+            raise RuntimeError("stopped")
+        return write(rows, sink, batch_id)
+
+    monkeypatch.setattr(deliveries, "write_batch", stop)
+    try:
+        deliveries.run_delivery_feed(spark, base, src, state)
+        raise AssertionError("the job should have stopped")
+    except Exception as e:
+        assert "stopped" in str(e)
+    monkeypatch.undo()
+    for _ in range(2):
+        log = sorted(map(tuple, deliveries.run_delivery_feed(spark, base, src, state).collect()), key=str)
+        assert log == sorted([*first, (day(4), 3, "d", None, "r", "DELETE", False)], key=str)
+
+
+def test_closed_hours_leave_the_state(spark, tmp_path):
+    src, state = str(tmp_path / "src"), str(tmp_path / "state")
+    read = [("DB.S.T", "Table", 1), ("DB.S.T", "Table", 1), (None, "Table", 1), ("DB.S.V", "View", 2)]
+
+    def held():
+        return spark.read.format("statestore").option("operatorId", 0).load(f"{state}/timely_ckpt").count()
+
+    sizes = []
+    for d in range(1, 7):
+        start = T(2024, 5, d)
+        rows = [(f"q{d}-{i}", start + dt.timedelta(minutes=20 * i), read, start + dt.timedelta(minutes=20 * i + 1)) for i in range(60)]
+        # A made-up row that is too late and one just in time, both a day or more after they start.
+        rows += [(f"late{d}", start - dt.timedelta(days=1), read, start + dt.timedelta(hours=20)),
+                 (f"just{d}", start - dt.timedelta(hours=4), read, start + dt.timedelta(hours=20))]
+        spark.createDataFrame([*rows, rows[0]], jobs.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        out = jobs.run_timely_access_counts(spark, src, state)
+        sizes.append(held())
+    assert max(sizes[2:]) <= 2 * sizes[0] + 20
+    counts = {(r.hour, r.object_name): r.reads for r in out.collect()}
+    assert sum(counts.values()) == 6 * 61 * 2 and {name for _, name in counts} == {"DB.S.T"}
+    assert counts[T(2024, 5, 2, 20), "DB.S.T"] == 2 and counts[T(2024, 5, 3), "DB.S.T"] == 6

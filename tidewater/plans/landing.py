@@ -6,7 +6,9 @@ Every job takes the root folder the files landed in and paths relative to it.
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tidewater.operators.joins import broadcast_if_small
 from tidewater.session import work_path
 from tidewater.sources.files import (csv_fields, list_files, numbered_lines, positional_fields,
                                      relative_to, root_path, whole_files)
+from tidewater.sources.named import NAME_PART, NamedTables
 
 CONTACT_SCHEMA = ("id bigint, first_name string, last_name string, catch_phrase string, "
                   "timestamp date")
@@ -181,18 +184,21 @@ def txn_daily_totals(spark: SparkSession, root: str, prefix: str = "txn/") -> Da
 INDICATOR_BASE = ("country_name", "country_code", "year")
 
 
-def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
+def upload_indicator_files(tables: NamedTables, root: str, into: str,
                            prefix: str = "uploads/", paths: list[str] | None = None,
                            target: str | None = None) -> DataFrame:
     """Append country-indicator CSV files to the table of their indicator.
 
-    The target of ``gdp_usd_23.csv`` is ``gdp_usd``: columns country_name, country_code
+    ``into`` names the database and schema of the tables, as in ``reporting.indicators``. The
+    target of ``gdp_usd_23.csv`` there is ``gdp_usd``: columns country_name, country_code
     (at most three characters), year (bigint) and ``gdp_usd`` (double). Headers match
     ignoring case, in any order; a missing column loads as NULL. A file is rejected whole
     if its header repeats a column or names one outside its target, a country code is too
-    long, or a year or indicator value is not a number. ``target`` sends all files to that
-    table instead. Returns one row per file with the reason.
+    long, or a year or indicator value is not a number. ``target`` sends all files to the table
+    of that name instead. A file whose name cannot be a table's is rejected too. Returns one row
+    per file with the reason.
     """
+    spark = tables.spark
     chosen = lambda path: F.lit(True) if paths is None else path.isin(paths)
     if paths is not None:
         # Look only into the folder holding the given files.
@@ -210,7 +216,8 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     unknown = F.filter(names, lambda x: ~F.array_contains(allowed, x))
     header = header.withColumn(
         "header_problem",
-        F.when(F.size(unknown) > 0, F.concat(F.lit("unknown column "), F.array_join(unknown, ", ")))
+        F.when(~F.lower("target_table").rlike(NAME_PART), F.lit("not the name of a table"))
+        .when(F.size(unknown) > 0, F.concat(F.lit("unknown column "), F.array_join(unknown, ", ")))
         .when(F.size(F.array_distinct(names)) != F.size(names), F.lit("repeated column")))
     data = parsed.where(F.col("line_number") > 1).join(header, "file_path")
     zipped = F.filter(F.arrays_zip(F.col("names").alias("k"), F.col("fields").alias("v")),
@@ -252,19 +259,46 @@ def upload_indicator_files(spark: SparkSession, root: str, tables_root: str,
     # One append per indicator table: the set of indicator tables is a small catalog.
     for t in sorted(r.target_table for r in report.where("loaded").select("target_table")
                     .distinct().collect()):
-        (accepted.where(F.col("target_table") == t)
-         .select("country_name", "country_code", "year", F.col("value").alias(t))
-         .write.mode("append").parquet(f"{tables_root}/{t}"))
+        tables.append(f"{into}.{t}", accepted.where(F.col("target_table") == t)
+                      .select("country_name", "country_code", "year", F.col("value").alias(t.lower())))
     return report
 
 
-def upload_file(spark: SparkSession, root: str, rel_path: str, tables_root: str,
-                target: str | None = None) -> DataFrame:
-    """Upload one file (path relative to ``root``) to ``target``, or to the table it is named for."""
-    return upload_indicator_files(spark, root, tables_root, paths=[rel_path], target=target)
+def upload_file(tables: NamedTables, root: str, rel_path: str, table: str) -> DataFrame:
+    """Upload one file (path relative to ``root``) to ``table``, named as ``database.schema.table``."""
+    into, target = table.rsplit(".", 1)
+    return upload_indicator_files(tables, root, into, paths=[rel_path], target=target)
 
 
-def indicator_csv_upload(spark: SparkSession, root: str, prefix: str = "uploads/") -> DataFrame:
+def indicator_csv_upload(tables: NamedTables, root: str, into: str, prefix: str = "uploads/") -> DataFrame:
     """Per uploaded file: its target table, whether it loaded and the rows uploaded."""
-    report = upload_indicator_files(spark, root, work_path(spark, "indicators", fresh=True), prefix)
+    report = upload_indicator_files(tables, root, into, prefix)
     return report.select("file_path", "target_table", "loaded", "rows_uploaded")
+
+
+def indicator_panel(tables: NamedTables, into: str, indicators: Sequence[str]) -> DataFrame:
+    """One row per country and year with the mean of each indicator, from the tables below ``into``.
+
+    Countries and years that only some tables know have NULL for the others; rows without a
+    country or year, and countries and years without any value, are left out. An
+    indicator that nobody has uploaded yet gives a column of NULLs.
+    """
+    empty = tables.spark.createDataFrame([], "country_name string, year bigint")
+    parts = [tables.read(f"{into}.{name}").select("country_name", "year", F.col(name).alias("value"), F.lit(name).alias("indicator"))
+             for name in indicators if tables.exists(f"{into}.{name}")]
+    # Stacking the tables joins them in one exchange, after each task has summed its own rows.
+    stacked = reduce(DataFrame.unionByName, parts, empty.select(
+        "*", F.lit(None).cast("double").alias("value"), F.lit(None).cast("string").alias("indicator")))
+    known = stacked.where("country_name is not null and year is not null and value is not null")
+    return known.groupBy("country_name", "year").agg(
+        *[F.avg(F.when(F.col("indicator") == name, F.col("value"))).alias(name) for name in indicators])
+
+
+INDICATORS = ("gdp_usd", "gov_expenditure_pct_gdp", "life_expectancy", "adult_literacy_rate",
+              "progression_to_secondary_school")
+
+
+def indicator_country_panel(tables: NamedTables, root: str, into: str, prefix: str = "uploads/") -> DataFrame:
+    """Upload all indicator files below ``prefix`` and join their tables into one row per country and year."""
+    upload_indicator_files(tables, root, into, prefix)
+    return indicator_panel(tables, into, INDICATORS)

@@ -13,6 +13,7 @@ key across batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,54 +37,69 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _attempts(spark: SparkSession, sink: str, pattern: str) -> list[tuple[int, int, bool]]:
-    """``(batch_id, attempt, complete)`` of the attempt folders matching ``pattern``."""
-    fs, _ = _fs(spark, sink)
-    statuses = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{sink}/{pattern}")) or []
-    out = []
-    for st in statuses:
-        p = st.getPath()
-        attempt = int(p.getName().split("=", 1)[1])
-        batch = int(p.getParent().getName().split("=", 1)[1])
-        done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-        out.append((batch, attempt, done))
-    return out
+def _numbered(spark: SparkSession, folder: str) -> dict[int, str]:
+    """The folders ``<name>=<number>`` right below ``folder``, in one listing."""
+    fs, path = _fs(spark, folder)
+    if not fs.exists(path):
+        return {}
+    found = [st.getPath() for st in fs.listStatus(path) if "=" in st.getPath().getName()]
+    return {int(p.getName().split("=", 1)[1]): p.toString() for p in found}
 
 
-def write_batch(batch: DataFrame, sink: str, batch_id: int) -> None:
-    """Write one micro-batch's output once; a replay after a completed write is a no-op."""
-    spark = batch.sparkSession
-    tried = _attempts(spark, sink, f"batch_id={batch_id}/attempt=*")
-    if any(done for _, _, done in tried):
-        return
-    attempt = max((a for _, a, _ in tried), default=-1) + 1
-    batch.write.mode("errorifexists").parquet(f"{sink}/batch_id={batch_id}/attempt={attempt}")
+def _complete_attempt(spark: SparkSession, folder: str) -> int | None:
+    """The first attempt below ``folder`` that was written to its end."""
+    fs, _ = _fs(spark, folder)
+    return min((a for a, path in _numbered(spark, folder).items()
+                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))), default=None)
 
 
-def has_batches(spark: SparkSession, sink: str) -> bool:
-    return any(done for _, _, done in _attempts(spark, sink, "batch_id=*/attempt=*"))
+def _write_once(rows: DataFrame, folder: str) -> bool:
+    if _complete_attempt(rows.sparkSession, folder) is not None:
+        return False
+    attempt = max(_numbered(rows.sparkSession, folder), default=-1) + 1
+    rows.write.mode("errorifexists").parquet(f"{folder}/attempt={attempt}")
+    return True
+
+
+def write_batch(batch: DataFrame, sink: str, batch_id: int) -> bool:
+    """Write one micro-batch's output once; a replay after a completed write is a no-op.
+
+    Tells whether it wrote."""
+    return _write_once(batch, f"{sink}/batch_id={batch_id}")
+
+
+def _batches(spark: SparkSession, sink: str, after: int = -1) -> dict[int, int]:
+    """The complete attempt of each batch with a number above ``after``; older ones are not looked at."""
+    tried = {b: _complete_attempt(spark, path) for b, path in _numbered(spark, sink).items() if b > after}
+    return {b: a for b, a in sorted(tried.items()) if a is not None}
+
+
+def _read(spark: SparkSession, sink: str, batches: dict[int, int]) -> DataFrame:
+    paths = [f"{sink}/batch_id={b}/attempt={a}" for b, a in batches.items()]
+    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+
+
+def read_batch(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
+    """The output of one completed batch."""
+    return spark.read.parquet(f"{sink}/batch_id={batch_id}/attempt={_complete_attempt(spark, f'{sink}/batch_id={batch_id}')}")
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
     """All batch outputs (first complete attempt of each), with a ``batch_id`` column."""
-    chosen: dict[int, int] = {}
-    for b, a, done in _attempts(spark, sink, "batch_id=*/attempt=*"):
-        if done and (b not in chosen or a < chosen[b]):
-            chosen[b] = a
-    if not chosen:
-        if schema is None:
-            raise FileNotFoundError(f"no completed batch output below {sink}")
-        return spark.createDataFrame([], f"{schema}, batch_id int")
-    paths = [f"{sink}/batch_id={b}/attempt={a}" for b, a in sorted(chosen.items())]
-    return spark.read.option("basePath", sink).parquet(*paths).drop("attempt")
+    chosen = _batches(spark, sink)
+    if chosen:
+        return _read(spark, sink, chosen)
+    if schema is None:
+        raise FileNotFoundError(f"no completed batch output below {sink}")
+    return spark.createDataFrame([], f"{schema}, batch_id int")
 
 
-def _compactions(spark: SparkSession, sink: str) -> dict[int, int]:
-    chosen: dict[int, int] = {}
-    for upto, a, done in _attempts(spark, f"{sink}_compact", "upto=*/attempt=*"):
-        if done and (upto not in chosen or a < chosen[upto]):
-            chosen[upto] = a
-    return chosen
+def _newest_snapshot(spark: SparkSession, sink: str, below: int | None) -> tuple[int, str | None]:
+    """The last batch that a usable snapshot covers, and where it lies (-1 and None without one)."""
+    for upto, path in sorted(_numbered(spark, f"{sink}_compact").items(), reverse=True):
+        if (below is None or upto < below) and (attempt := _complete_attempt(spark, path)) is not None:
+            return upto, f"{path}/attempt={attempt}"
+    return -1, None
 
 
 def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str,
@@ -91,20 +107,15 @@ def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str
     """The newest row per key over all batch outputs (optionally only earlier batches, or
     only the keys in ``only``).
 
-    When a compacted snapshot exists (see ``compact``), it replaces the batches it covers,
-    so the work does not grow with the number of batches.
+    When a compacted snapshot exists (see ``compact``), it replaces the batches it covers, which
+    are not even listed, so the work does not grow with the number of batches.
     """
-    if not has_batches(spark, sink):
+    upto, snapshot = _newest_snapshot(spark, sink, before_batch)
+    newer = {b: a for b, a in _batches(spark, sink, upto).items() if before_batch is None or b < before_batch}
+    parts = ([spark.read.parquet(snapshot)] if snapshot else []) + ([_read(spark, sink, newer)] if newer else [])
+    if not parts:
         return spark.createDataFrame([], schema)
-    log = read_batches(spark, sink)
-    usable = {u: a for u, a in _compactions(spark, sink).items()
-              if before_batch is None or u < before_batch}
-    if usable:
-        upto = max(usable)
-        snap = spark.read.parquet(f"{sink}_compact/upto={upto}/attempt={usable[upto]}")
-        log = snap.unionByName(log.where(F.col("batch_id") > upto))
-    if before_batch is not None:
-        log = log.where(F.col("batch_id") < before_batch)
+    log = reduce(DataFrame.unionByName, parts)
     if only is not None:
         log = log.join(only, list(keys), "left_semi")
     cols = [c for c in log.columns if c not in keys and c != "batch_id"]
@@ -114,10 +125,5 @@ def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str
 
 def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, upto: int) -> None:
     """Write the newest row per key over batches ``<= upto`` once, as a snapshot."""
-    tried = _attempts(spark, f"{sink}_compact", f"upto={upto}/attempt=*")
-    if any(done for _, _, done in tried):
-        return
-    attempt = max((a for _, a, _ in tried), default=-1) + 1
     rows = latest_view(spark, sink, keys, schema, before_batch=upto + 1)
-    (rows.withColumn("batch_id", F.lit(upto)).write.mode("errorifexists")
-     .parquet(f"{sink}_compact/upto={upto}/attempt={attempt}"))
+    _write_once(rows.withColumn("batch_id", F.lit(upto)), f"{sink}_compact/upto={upto}")

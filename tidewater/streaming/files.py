@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.plans.landing import CONTACT_SCHEMA, KEYWORD_FILE, TXN_SCHEMA, UNQUOTED_EMPTY
 from tidewater.sources.files import relative_to, root_path
-from tidewater.streaming.common import has_batches, read_batches, write_batch
+from tidewater.streaming.common import read_batch, read_batches, write_batch
 
 
 def _csv_stream(spark: SparkSession, folder: str, schema: str, max_files: int, **options):
@@ -66,11 +66,8 @@ def run_contacts_copy(spark: SparkSession, root: str, table: str, checkpoint: st
         if bad:
             raise ValueError(f"value that cannot be cast in {bad[0]['filename']}")
         out = data.drop("_corrupt_record")
-        before = read_batches(spark, table, CONTACT_COLUMNS).where(
-            F.col("batch_id") == batch_id).count() if has_batches(spark, table) else 0
-        write_batch(out, table, batch_id)
-        after = read_batches(spark, table).where(F.col("batch_id") == batch_id).count()
-        loaded.append(after - before)
+        if write_batch(out, table, batch_id):
+            loaded.append(read_batch(spark, table, batch_id).count())
 
     q = (rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.amounts import exact_sum
 from tidewater.functions.dates import week_start
 from tidewater.operators.changes import column_changes
-from tidewater.streaming.common import (compact, latest_view, read_batches, use_rocksdb_state,
+from tidewater.streaming.common import (compact, latest_view, read_batch, read_batches, use_rocksdb_state,
                                          write_batch)
 
 PAYMENTS_SCHEMA = "id bigint, payment_date timestamp_ntz, card_type string, amount_spent double"
@@ -76,6 +76,37 @@ def run_access_counts(spark: SparkSession, source_dir: str, state_dir: str,
                        "hour timestamp_ntz, object_name string, reads bigint")
 
 
+FEED_SCHEMA = ("query_id string, query_start_time timestamp_ntz, base_objects_accessed "
+               "array<struct<objectName:string,objectDomain:string,objectId:bigint>>, arrived_at timestamp_ntz")
+
+
+def run_timely_access_counts(spark: SparkSession, source_dir: str, state_dir: str, lateness_hours: int = 24,
+                             max_files: int = 1000) -> DataFrame:
+    """Table reads per hour and object of log rows that arrive within ``lateness_hours``.
+
+    Whether a row counts depends on its own two times only, never on how the stream is cut into
+    batches. Rows come in the order of their arrival and no earlier than they start, so the
+    latest start seen, less the bound, lies before every row that can still count. Spark drops
+    the state of ids and hours behind that line: a closed hour's count is final, and the state
+    holds the hours within the bound however long the stream runs.
+    """
+    use_rocksdb_state(spark)
+    sink = f"{state_dir}/timely"
+    timely = F.col("arrived_at") <= F.col("query_start_time") + F.make_dt_interval(hours=F.lit(lateness_hours))
+    rows = (_source(spark, source_dir, FEED_SCHEMA, max_files).where(timely)
+            .withColumn("started", F.col("query_start_time").cast("timestamp"))
+            .withWatermark("started", f"{lateness_hours} hours").dropDuplicates(["query_id", "started"]))
+    reads = (rows.select("started", F.explode("base_objects_accessed").alias("o"))
+             .where((F.col("o.objectDomain") == "Table") & F.col("o.objectName").isNotNull())
+             .groupBy(F.window("started", "1 hour").alias("w"), F.col("o.objectName").alias("object_name"))
+             .agg(F.count(F.lit(1)).alias("reads"))
+             .select(F.col("w.start").cast("timestamp_ntz").alias("hour"), "object_name", "reads"))
+    _run(reads.writeStream.outputMode("update")
+         .foreachBatch(lambda b, i: write_batch(b, sink, i)), state_dir, "timely_ckpt")
+    return latest_view(spark, sink, ["hour", "object_name"],
+                       "hour timestamp_ntz, object_name string, reads bigint")
+
+
 QUERY_COLUMNS = ["query_id", "user_name", "role_name", "start_time", "end_time",
                  "execution_status", "warehouse_name", "query_text"]
 
@@ -130,7 +161,7 @@ def run_employee_change_feed(spark: SparkSession, base: DataFrame, source_dir: s
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, states, batch_id)
         # The written rows are the batch's state after it; only its employees are looked up before it.
-        written = read_batches(spark, states).where(F.col("batch_id") == batch_id).drop("batch_id")
+        written = read_batch(spark, states, batch_id)
         before = current(batch_id, written.select("employee_id"))
         after = written.where("present").drop("present")
         write_batch(column_changes(before, after, "employee_id", TRACKED), changes, batch_id)
