@@ -75,6 +75,24 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of positives among ``unlabelled``, told from the two samples alone.
+
+    Half of each sample ranks texts by how much they look like positives. In the other half the
+    best-ranked texts are nearly all positives, so the share of the unlabelled ones that rank so
+    high, against the same share of the positives, is the prior; the cut is taken where this
+    ratio, with a margin for its sampling error, is smallest (Garg et al., 2021).
+    """
+    if min(len(positive), len(unlabelled)) < 2:
+        return 0.5
+    weights = fit_positive_unlabelled(positive[::2], unlabelled[::2], 0.5)
+    p, u = np.sort(positive[1::2] @ weights), np.sort(unlabelled[1::2] @ weights)
+    above_p, above_u = (1 - np.searchsorted(x, p, "left") / len(x) for x in (p, u))
+    margin = np.sqrt(np.log(40) / 2 / len(p)) + np.sqrt(np.log(40) / 2 / len(u))
+    best = np.argmin((above_u + margin) / above_p)
+    return float(np.clip(above_u[best] / above_p[best], 0.01, 0.99))
+
+
 def _features_of(texts: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -86,12 +104,12 @@ def _features_of(texts: DataFrame) -> np.ndarray:
     return rows.column("x").combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
 
 
-def train(positive: DataFrame, unlabelled: DataFrame, prior: float) -> np.ndarray:
+def train(positive: DataFrame, unlabelled: DataFrame) -> np.ndarray:
     """Fit on two tables with a ``text`` column, small enough to gather their features."""
     p, u = _features_of(positive), _features_of(unlabelled)
     if not len(p) or not len(u):
-        return np.append(np.zeros(N_FEATURES - 1), np.log(max(prior, 1e-3) / max(1 - prior, 1e-3)))
-    return fit_positive_unlabelled(p, u, prior)
+        return np.zeros(N_FEATURES)
+    return fit_positive_unlabelled(p, u, estimate_prior(p, u))
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataFrame:
@@ -114,16 +132,14 @@ def score_quality(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3)
 
 def classify_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.3,
                        limit: int = SAMPLE_ROWS) -> DataFrame:
-    """Score ``docs`` by a classifier trained on those marked good in ``labels`` and the rest.
+    """Score ``docs`` by a classifier trained on those marked good in ``labels`` and on all others.
 
     A fifth of the documents, chosen by ``doc_id``, is held out: ``held_out`` marks it and
-    nothing is learned from it. The class prior is the share of good rows among the others.
-    Without labels every text scores one half.
+    nothing is learned from it. Rows marked bad play no part, and the class prior comes from the
+    texts themselves. Without good rows every text scores one half.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    known = labels.where(~held_out & F.col("quality").isNotNull())
-    share = known.agg(F.avg("quality")).first()[0]
+    good = labels.where(~held_out & (F.col("quality") == 1)).select("doc_id")
     texts, others = docs.select("doc_id", "text"), docs.select("doc_id").where(~held_out)
-    weights = train(sampled(texts, known.where("quality = 1").select("doc_id"), limit),
-                    sampled(texts, others, limit), 0.5 if share is None else share)
+    weights = train(sampled(texts, good, limit), sampled(texts, others, limit))
     return score_quality(docs.withColumn("held_out", F.coalesce(held_out, F.lit(False))), weights, threshold)

@@ -52,7 +52,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of each document once all strings of 400 bytes that occur twice are cut."""
     cut = substring_dedup.cut_repeated_substrings(read_table(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
