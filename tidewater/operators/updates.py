@@ -8,11 +8,14 @@ and the caller writes the result as a new snapshot.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.sources.attempts import complete_attempt, write_once
+
 
 def update_where(df: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Overwrite ``assignments`` on rows where ``condition`` is true; keep column order."""
@@ -35,18 +38,20 @@ def apply_update_steps(spark, table: DataFrame, steps, target_dir: str, clock,
     updated frame. Step *k* reads the snapshot written by step *k-1*, so it only runs once
     that step has succeeded; every step stamps its rows with one ``<name> at <time>``
     taken from ``clock()``, and the times strictly increase from step to step.
-    """
-    import time
 
+    The snapshots in ``target_dir`` are the record of finished steps: run again after a failure,
+    the job keeps them with their stamps and goes on at the first step that has none.
+    """
     current = table
     last = None
     for i, (name, build) in enumerate(steps, start=1):
-        at = clock()
-        while last is not None and at <= last:
-            time.sleep(0.001)
+        folder = f"{target_dir}/step{i}"
+        if complete_attempt(spark, folder) is None:
             at = clock()
-        last = at
-        path = f"{target_dir}/step{i}"
-        build(current, stamp_text(name, at)).write.mode("error").parquet(path)
-        current = spark.read.parquet(path)
+            while last is not None and at <= last:
+                time.sleep(0.001)
+                at = clock()
+            last = at
+            write_once(build(current, stamp_text(name, at)), folder)
+        current = spark.read.parquet(f"{folder}/attempt={complete_attempt(spark, folder)}")
     return current

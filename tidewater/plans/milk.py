@@ -10,16 +10,19 @@ the snapshot written by step 1, so it only runs once step 1 has succeeded.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.amounts import exact_sum
 from tidewater.functions.dates import minutes_crossed, month_start, parse_text_timestamp
-from tidewater.functions.text import decimal_text
+from tidewater.functions.text import with_exact_product
 from tidewater.operators.updates import apply_update_steps, update_where
+from tidewater.plans.landing import read_csv_files
 from tidewater.session import work_path
 from tidewater.sources.tables import read_table
+from tidewater.streaming.common import latest_view, write_batch
 
 WHOLE_MILK_STEP = "whole_milk_updates"
 SKIM_MILK_STEP = "skim_milk_updates"
@@ -41,23 +44,55 @@ def skim_milk_step(runs: DataFrame, stamp: str) -> DataFrame:
     """Derive processing minutes and energy for every other non-NULL fat value."""
     minutes = minutes_crossed(parse_text_timestamp("centrifuge_start_time"),
                               parse_text_timestamp("centrifuge_end_time"))
-    with_minutes = runs.withColumn("__minutes", minutes)
     m = F.col("__minutes")
     hours = F.round(m.cast("decimal(20,0)") / F.lit(60), 6).cast("decimal(14,6)")
-    # decimal(14,6) x decimal(23,17) fits decimal(38,23): the product is exact.
-    rate = F.expr("try_cast(trim(centrifuge_kwph) AS DECIMAL(23,17))")
-    energy = hours * rate
+    derived = with_exact_product(runs.withColumn("__minutes", minutes).withColumn("__hours", hours),
+                                 "__energy", "__hours", 6, "centrifuge_kwph")
     cond = F.col("fat_percentage").isNotNull() & (F.col("fat_percentage") != "3")
-    return update_where(with_minutes, cond, {
+    return update_where(derived, cond, {
         "centrifuge_processing_time": m.cast("string"),
-        "centrifuge_electricity_used": decimal_text(energy),
-        "task_used": F.lit(stamp)}).drop("__minutes")
+        "centrifuge_electricity_used": F.col("__energy"),
+        "task_used": F.lit(stamp)}).drop("__minutes", "__hours", "__energy")
 
 
 def run_update_tasks(spark: SparkSession, runs: DataFrame, target_dir: str) -> DataFrame:
     """Run both steps; the snapshots go to ``<target_dir>/step1`` and ``step2``."""
-    return apply_update_steps(spark, runs, [(WHOLE_MILK_STEP, whole_milk_step),
-                                            (SKIM_MILK_STEP, skim_milk_step)], target_dir, _now)
+    return apply_update_steps(spark, runs, STEPS, target_dir, _now)
+
+
+STEPS = ((WHOLE_MILK_STEP, whole_milk_step), (SKIM_MILK_STEP, skim_milk_step))
+DELIVERED_RUN = ("run_id bigint, delivery_date date, milking_datetime string, cow_number string, fat_percentage string, "
+                 "farm_code string, centrifuge_start_time string, centrifuge_end_time string, centrifuge_kwph string")
+_UPDATED_RUN = (DELIVERED_RUN + ", centrifuge_electricity_used string, centrifuge_processing_time string, task_used string")
+
+
+def stage_deliveries(spark: SparkSession, root: str, folder: str, prefix: str = "milk/") -> list[dt.date]:
+    """Write the landed delivery files as one partition per delivery; return the delivery dates in order."""
+    rows = read_csv_files(spark, root, prefix, DELIVERED_RUN, F.lit(True)).drop("filename")
+    rows.withColumn("day", F.col("delivery_date").cast("string")).write.partitionBy("day").parquet(folder)
+    return sorted(r[0] for r in spark.read.parquet(folder).select("delivery_date").distinct().collect())
+
+
+def process_delivery(spark: SparkSession, staged: str, day: dt.date, state_dir: str,
+                     clock: Callable[[], dt.datetime] = _now, steps=STEPS) -> None:
+    """Run the update steps on the delivery of ``day`` and put its rows into the table of runs.
+
+    Copies of a run within the delivery count once. If a step fails, the next call goes on with
+    that step and keeps the finished ones; a finished delivery stays as it is.
+    """
+    runs = spark.read.schema(DELIVERED_RUN).parquet(f"{staged}/day={day}").dropDuplicates(["run_id"])
+    empty = [F.lit(None).cast("string").alias(c) for c in
+             ("centrifuge_electricity_used", "centrifuge_processing_time", "task_used")]
+    updated = apply_update_steps(spark, runs.select("*", *empty), steps, f"{state_dir}/deliveries/{day}", clock)
+    write_batch(updated, f"{state_dir}/runs", int(f"{day:%Y%m%d}"))
+
+
+def delivered_runs(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The table of runs: each ``run_id`` as its latest delivery left it, with the step that touched
+    it and when that step succeeded."""
+    runs = latest_view(spark, f"{state_dir}/runs", ["run_id"], _UPDATED_RUN)
+    at = F.element_at(F.split("task_used", " at "), -1).cast("timestamp_ntz")
+    return runs.select("*", step_of("task_used").alias("step"), at.alias("stamped_at")).drop("task_used")
 
 
 def milk_run_update_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.attempts import complete_attempt, numbered_folders, write_once
+
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -32,45 +34,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             pass
 
 
-def _fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _numbered(spark: SparkSession, folder: str) -> dict[int, str]:
-    """The folders ``<name>=<number>`` right below ``folder``, in one listing."""
-    fs, path = _fs(spark, folder)
-    if not fs.exists(path):
-        return {}
-    found = [st.getPath() for st in fs.listStatus(path) if "=" in st.getPath().getName()]
-    return {int(p.getName().split("=", 1)[1]): p.toString() for p in found}
-
-
-def _complete_attempt(spark: SparkSession, folder: str) -> int | None:
-    """The first attempt below ``folder`` that was written to its end."""
-    fs, _ = _fs(spark, folder)
-    return min((a for a, path in _numbered(spark, folder).items()
-                if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))), default=None)
-
-
-def _write_once(rows: DataFrame, folder: str) -> bool:
-    if _complete_attempt(rows.sparkSession, folder) is not None:
-        return False
-    attempt = max(_numbered(rows.sparkSession, folder), default=-1) + 1
-    rows.write.mode("errorifexists").parquet(f"{folder}/attempt={attempt}")
-    return True
-
-
 def write_batch(batch: DataFrame, sink: str, batch_id: int) -> bool:
     """Write one micro-batch's output once; a replay after a completed write is a no-op.
 
     Tells whether it wrote."""
-    return _write_once(batch, f"{sink}/batch_id={batch_id}")
+    return write_once(batch, f"{sink}/batch_id={batch_id}")
 
 
 def _batches(spark: SparkSession, sink: str, after: int = -1) -> dict[int, int]:
     """The complete attempt of each batch with a number above ``after``; older ones are not looked at."""
-    tried = {b: _complete_attempt(spark, path) for b, path in _numbered(spark, sink).items() if b > after}
+    tried = {b: complete_attempt(spark, path) for b, path in numbered_folders(spark, sink).items() if b > after}
     return {b: a for b, a in sorted(tried.items()) if a is not None}
 
 
@@ -81,7 +54,7 @@ def _read(spark: SparkSession, sink: str, batches: dict[int, int]) -> DataFrame:
 
 def read_batch(spark: SparkSession, sink: str, batch_id: int) -> DataFrame:
     """The output of one completed batch."""
-    return spark.read.parquet(f"{sink}/batch_id={batch_id}/attempt={_complete_attempt(spark, f'{sink}/batch_id={batch_id}')}")
+    return spark.read.parquet(f"{sink}/batch_id={batch_id}/attempt={complete_attempt(spark, f'{sink}/batch_id={batch_id}')}")
 
 
 def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> DataFrame:
@@ -96,8 +69,8 @@ def read_batches(spark: SparkSession, sink: str, schema: str | None = None) -> D
 
 def _newest_snapshot(spark: SparkSession, sink: str, below: int | None) -> tuple[int, str | None]:
     """The last batch that a usable snapshot covers, and where it lies (-1 and None without one)."""
-    for upto, path in sorted(_numbered(spark, f"{sink}_compact").items(), reverse=True):
-        if (below is None or upto < below) and (attempt := _complete_attempt(spark, path)) is not None:
+    for upto, path in sorted(numbered_folders(spark, f"{sink}_compact").items(), reverse=True):
+        if (below is None or upto < below) and (attempt := complete_attempt(spark, path)) is not None:
             return upto, f"{path}/attempt={attempt}"
     return -1, None
 
@@ -126,4 +99,4 @@ def latest_view(spark: SparkSession, sink: str, keys: Sequence[str], schema: str
 def compact(spark: SparkSession, sink: str, keys: Sequence[str], schema: str, upto: int) -> None:
     """Write the newest row per key over batches ``<= upto`` once, as a snapshot."""
     rows = latest_view(spark, sink, keys, schema, before_batch=upto + 1)
-    _write_once(rows.withColumn("batch_id", F.lit(upto)), f"{sink}_compact/upto={upto}")
+    write_once(rows.withColumn("batch_id", F.lit(upto)), f"{sink}_compact/upto={upto}")
