@@ -163,3 +163,29 @@ def test_class_prior_comes_from_positives_and_unlabelled_text(spark):
         assert both[0] == both[1]
         wrong = sum(r.predicted != int("$$$" not in t and "BUY" not in t) for r, (_, t) in zip(both[0], texts, strict=True))
         assert wrong < 0.03 * len(texts)
+
+
+def test_neighbour_search_prunes_more_as_the_table_grows(spark):
+    from tidewater.llm import nearest
+    met = {}
+    for n in (3_000, 30_000):
+        draw = np.random.default_rng(3)
+        centres = draw.normal(size=(n // 50, 16))
+        vectors = centres[draw.integers(0, len(centres), n)] + 0.3 * draw.normal(size=(n, 16))
+        table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>").cache()
+        asks = F.col("vec_id") % (n // 100) == 0
+        found = collections.defaultdict(set)
+        for r in nearest.nearest_neighbours(table, asks, sample=2000).collect():
+            found[r.query_id].add(r.vec_id)
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        hits = 0
+        for q in range(0, n, n // 100):
+            score = unit @ unit[q]
+            score[q] = -9
+            hits += len({*np.argpartition(-score, 5)[:5].tolist()} & found[q])
+        assert hits >= 0.9 * 500
+        rows = table.select("vec_id", F.col("embedding").alias("vector"), asks.alias("asks"))
+        leaves = nearest.place_in_leaves(rows, 5, 0.95, 2000)[0].groupBy("leaf").agg(
+            (F.count_if("asks") * F.count_if(~F.col("asks"))).alias("pairs"))
+        met[n] = leaves.agg(F.sum("pairs")).first()[0] / 100
+    assert met[30_000] < 6 * met[3_000] and met[30_000] < 0.2 * 30_000
