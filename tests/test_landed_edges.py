@@ -58,6 +58,20 @@ def test_second_load_counts_its_own_rows(spark, tmp_path):
         assert load.report.first().rows_loaded == 1
 
 
+def test_small_files_are_loaded_together(spark, tmp_path, monkeypatch):
+    for i in range(60):
+        _write(tmp_path, f"txn/{i}.csv", "date_time,trans_amount\n2024-01-02 03:04:05,1.5\n")
+    monkeypatch.setattr(landing, "PACKED_BYTES", 1500)  # 60 files of 49 bytes make two tasks
+    key = "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(key, "100")  # Spark alone would take a task for each file
+    try:
+        landing.load_by_size(spark, str(tmp_path), str(tmp_path / "table"))
+    finally:
+        spark.conf.unset(key)
+    table = spark.read.parquet(str(tmp_path / "table"))
+    assert table.count() == 60 and len(table.inputFiles()) == 2
+
+
 def test_text_and_null_elements_stay_json(spark, tmp_path):
     _write(tmp_path, "reigns/a.json", '["plain", null, {"b": 1, "a": "x"}, 2, "[1]"]')
     docs = json_docs.array_elements(spark, str(tmp_path), ("reigns/",)).orderBy("element_index")

@@ -24,6 +24,8 @@ CONTACT_SCHEMA = ("id bigint, first_name string, last_name string, catch_phrase
                   "timestamp date")
 TXN_SCHEMA = "date_time timestamp_ntz, trans_amount double"
 KEYWORD_FILE = "keywords.csv"
+#: Bytes of small files that one task loads together.
+PACKED_BYTES = 128 << 20
 #: Stands for an empty unquoted CSV field (NULL), so that a quoted one stays an empty text.
 UNQUOTED_EMPTY = "\x01"
 
@@ -146,12 +148,17 @@ class TieredLoad:
 def load_by_size(spark: SparkSession, root: str, table: str, prefix: str = "txn/",
                  threshold: int = 10000) -> TieredLoad:
     """Load every CSV file below ``prefix`` into ``table``, small and large tiers read
-    separately (files of at least ``threshold`` bytes are large), appended in one write."""
+    separately (files of at least ``threshold`` bytes are large), appended in one write.
+
+    Large files are split over tasks as usual. Small ones are packed together, as many to a task
+    as make ``PACKED_BYTES``, so that they cost few tasks and leave few files in the table.
+    """
     listing = list_files(spark, root, prefix).withColumn(
         "tier", F.when(F.col("byte_size") >= threshold, "large").otherwise("small"))
     large = F.col("_metadata.file_size") >= threshold
-    loaded = read_csv_files(spark, root, prefix, TXN_SCHEMA, ~large).unionByName(
-        read_csv_files(spark, root, prefix, TXN_SCHEMA, large))
+    small_bytes = listing.where("tier = 'small'").agg(F.sum("byte_size")).first()[0] or 0
+    packed = read_csv_files(spark, root, prefix, TXN_SCHEMA, ~large).coalesce(1 + small_bytes // PACKED_BYTES)
+    loaded = packed.unionByName(read_csv_files(spark, root, prefix, TXN_SCHEMA, large))
     loaded.write.mode("append").parquet(table)
     # Counted on what this load read: the table may hold rows of earlier loads.
     counts = loaded.groupBy(F.col("filename").alias("file_path")).agg(
