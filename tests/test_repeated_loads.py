@@ -66,3 +66,37 @@ def test_products_keep_every_digit(spark):
     long = spark.createDataFrame([(Decimal("1.234567"), "1." + "123456789" * 4)], "hours decimal(14,6), rate string")
     with pytest.raises(Exception, match="more than 38 digits"):
         with_exact_product(long, "got", "hours", 6, "rate").collect()
+
+
+def test_dictionary_changes_from_several_loads(spark, tmp_path):
+    put = lambda word, at, n=0, **more: json.dumps({"op": "put", "word": word, "changed_at": at, "definition": [
+        {"meanings": [{"definitions": [1] * n}, "odd"]}], **more})
+    files = {"a/changes/1.jsonl": [put("x", "2024-01-01T00:00:00", 3, url="u"), "", '{"op": "put", "wo', "[1]",
+                                   put("y", "2024-01-03T00:00:00"), put(None, "2024-01-01T00:00:00"), put("z", "2024-13-01T00:00:00")],
+             "b/changes/2.jsonl": ['{"op": "remove", "word": "y", "changed_at": "2024-01-03T00:00:00"}', put("x", "2023-01-01T00:00:00"),
+                                   '{"op": "PUT", "word": "x", "changed_at": "2025-01-01T00:00:00"}']}
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    tables = NamedTables(spark, str(tmp_path / "tables"))
+    for load in "aba":
+        json_docs.load_dictionary_changes(tables, str(tmp_path / load), "lex.feed", load)
+    assert list(map(tuple, json_docs.current_dictionary(tables, "lex.feed").collect())) == [("x", "u", dt.datetime(2024, 1, 1), 3)]
+    broken = sorted(r[:3] for r in tables.read("lex.feed.broken_lines").collect())
+    assert broken == [("changes/1.jsonl", 3, "not an object"), ("changes/1.jsonl", 4, "not an object"),
+                      ("changes/1.jsonl", 6, "word is no text"), ("changes/1.jsonl", 7, "no valid time"),
+                      ("changes/2.jsonl", 3, "unknown op")]
+
+
+def test_folders_of_csv_files_get_one_schema(spark, tmp_path):
+    from tidewater.sources.schema import create_csv_tables
+    files = {"shop/1.csv": "\n ID ,when,price,note,id\n1,2024-01-02,3,,x\n2,2024-01-03,-4.5,\"a, b\",y\n", "shop/2.csv": "id,when\n3,2024-02-30\n",
+             "log/x/3.csv": "at,big\n2024-01-02 03:04:05,99999999999999999999\n", "log/empty.csv": "", "log/4.txt": "no,csv\n"}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    tables = NamedTables(spark, str(tmp_path / "tables"))
+    assert {tuple(r) for r in create_csv_tables(tables, str(tmp_path), "new.folders").collect()} == {
+        ("shop", "id", "bigint", False, 2), ("shop", "when", "string", False, 2), ("shop", "price", "double", True, 1),
+        ("shop", "note", "string", True, 1), ("log", "at", "timestamp", False, 1), ("log", "big", "double", False, 1)}
+    assert dict(tables.read("new.folders.shop").dtypes) == {"id": "bigint", "note": "string", "price": "double", "when": "string"}
