@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidewater.streaming import jobs
+from tidewater.streaming import deliveries, jobs
 
 T = dt.datetime
 EDIT_COLS = "edit_id bigint, employee_id bigint, op string, edited_at timestamp_ntz, dept string, job_title string, city string"
@@ -144,7 +144,6 @@ def _delivered(spark, rows, path):
 
 
 def test_delivery_changes_survive_stops_and_repeats(spark, tmp_path, monkeypatch):
-    from tidewater.streaming import deliveries
     src, state = str(tmp_path / "src"), str(tmp_path / "state")
     base = spark.createDataFrame([(1, "a", "x", "p"), (2, "b", "y", "q")],
                                  "employee_id bigint, dept string, job_title string, city string")
@@ -198,3 +197,12 @@ def test_closed_hours_leave_the_state(spark, tmp_path):
     counts = {(r.hour, r.object_name): r.reads for r in out.collect()}
     assert sum(counts.values()) == 6 * 61 * 2 and {name for _, name in counts} == {"DB.S.T"}
     assert counts[T(2024, 5, 2, 20), "DB.S.T"] == 2 and counts[T(2024, 5, 3), "DB.S.T"] == 6
+
+
+def test_delivery_changes_merge_by_employee_and_broadcast_nothing(spark, capsys):
+    base = spark.createDataFrame([(1, "a", "b", "c")], "employee_id long, dept string, job_title string, city string")
+    known = spark.createDataFrame([], deliveries._STATE)
+    edits = known.withColumn("delivery_date", F.current_date())
+    deliveries.delivery_changes(base, known, edits.unionByName(edits)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -24,17 +24,18 @@ def delivery_changes(base: DataFrame, known: DataFrame, edits: DataFrame) -> Dat
     """The net changes of each delivery in ``edits`` to the employees it names.
 
     ``base`` holds the staff before any edit, ``known`` the latest edit ``e`` of each employee
-    so far. Per employee there is one step per delivery, so no window holds more than that.
+    so far. Per employee there is one step per delivery, so no window holds more than that. All sides
+    of the joins grow with the staff, so they are merged by employee and never broadcast.
     """
     latest = edits.groupBy("employee_id", "delivery_date").agg(F.max("e").alias("e"))
     met = edits.select("employee_id").distinct()
     # Without a date, what was known comes first.
-    steps = latest.unionByName(known.join(met, "employee_id", "left_semi").withColumn("delivery_date", F.lit(None).cast("date")))
+    steps = latest.unionByName(known.join(met.hint("merge"), "employee_id", "left_semi").withColumn("delivery_date", F.lit(None).cast("date")))
     order = Window.partitionBy("employee_id").orderBy(F.asc_nulls_first("delivery_date"))
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     first = base.select("employee_id", F.struct(*TRACKED).alias("first"))
     steps = (steps.select("employee_id", "delivery_date", F.max("e").over(so_far).alias("e"))
-             .withColumn("old", F.lag("e").over(order)).where("delivery_date is not null").join(first, "employee_id", "left"))
+             .withColumn("old", F.lag("e").over(order)).where("delivery_date is not null").join(first.hint("merge"), "employee_id", "left"))
     values = lambda e: F.when(F.col(f"{e}.present"), F.struct(*[F.col(f"{e}.{c}").alias(c) for c in TRACKED]))
     steps = steps.select("delivery_date", "employee_id", values("e").alias("after"),
                          F.when(F.col("old").isNull(), F.col("first")).otherwise(values("old")).alias("before"))
@@ -64,7 +65,7 @@ def run_delivery_feed(spark: SparkSession, base: DataFrame, source_dir: str, sta
         write_batch(delivery_changes(base, known, edits), changes, batch_id)
         newest = edits.groupBy("employee_id").agg(F.max("e").alias("e"))
         older = known.select("employee_id", F.col("e").alias("old"))
-        write_batch(newest.join(older, "employee_id", "left")
+        write_batch(newest.join(older.hint("merge"), "employee_id", "left")
                     .select("employee_id", F.greatest("e", "old").alias("e")), states, batch_id)
         if batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, states, ["employee_id"], _STATE, batch_id)
