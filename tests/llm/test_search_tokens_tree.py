@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import conversation_tree, ranked_search, token_store
+from tidewater.llm import conversation_tree, nearest, ranked_search, token_store
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -166,7 +166,6 @@ def test_class_prior_comes_from_positives_and_unlabelled_text(spark):
 
 
 def test_neighbour_search_prunes_more_as_the_table_grows(spark):
-    from tidewater.llm import nearest
     met = {}
     for n in (3_000, 30_000):
         draw = np.random.default_rng(3)
@@ -189,3 +188,12 @@ def test_neighbour_search_prunes_more_as_the_table_grows(spark):
             (F.count_if("asks") * F.count_if(~F.col("asks"))).alias("pairs"))
         met[n] = leaves.agg(F.sum("pairs")).first()[0] / 100
     assert met[30_000] < 6 * met[3_000] and met[30_000] < 0.2 * 30_000
+
+
+def test_queries_are_copied_for_few_leaves_where_vectors_have_no_clusters(spark):
+    vectors = np.random.default_rng(3).normal(size=(8000, 48))
+    rows = spark.createDataFrame([(i, v.tolist(), i % 50 == 0) for i, v in enumerate(vectors)],
+                                 "vec_id long, vector array<double>, asks boolean")
+    located, _ = nearest.place_in_leaves(rows, 5, 0.95, 4000)
+    assert located.where("not asks").count() == 8000
+    assert 160 <= located.where("asks").count() <= 160 * 8
