@@ -92,6 +92,32 @@ def test_pairs_expand_to_what_they_stand_for():
     assert len(token_store.compress(np.zeros(4096, np.int64), 1)[0]) < 300
 
 
+def _vocabulary(name="byte_bpe_50k.json"):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_parts_encode_as_in_their_texts(monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_BYTES", 20_000)
+    encoder, draw = token_store._Encoder(_vocabulary()), random.Random(5)
+    parts = ["the", "É", "ß", "×", "÷", "e\u0301", "42", "²", "'", "'ll", "'S", "#", "..", "<|", "|>", "<|endoftext|>", "endoftext",
+             " ", "  ", "\n", "\n\n", "\r\n", "\t", "\x00", "\xa0", "\u3000", "漢", "🙂"]
+    for _ in range(60):
+        texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(50)]
+        raw = [t.encode() for t in texts]
+        found = encoder.encode(np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]))
+        assert [x.tolist() for x in found] == [
+            [*encoder.tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in texts]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = token_store._Encoder(_vocabulary())
+    text = "".join(f" naïveté{mark}\nThereupon" for mark in [".", "###", "$", "7", "!?", "(", ""]).encode()
+    encoder.encode(np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    assert sorted(encoder.parts.to_pylist()) == sorted(
+        x.encode() for x in ["", " naïveté", "\n", "Thereupon", ".", "###", "$", "7", "!?", "("])
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_stored_tokens_are_those_of_whole_texts(spark, tmp_path, monkeypatch, name):
     from tokenizers import Tokenizer
